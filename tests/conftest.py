@@ -76,6 +76,12 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v + 0.0, 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist") and not hasattr(v, "item"):
+        return tuple(_norm(x) for x in v.tolist())
+    if hasattr(v, "ndim") and getattr(v, "ndim", 0) >= 1:
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item"):
         return _norm(v.item())
     if v is pd.NA or v is pd.NaT:
