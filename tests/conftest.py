@@ -75,7 +75,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v + 0.0, 6)
+        return v + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist") and not hasattr(v, "item"):
@@ -89,11 +89,25 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return tuple((v is None, str(round(v, 3)) if isinstance(v, float) else str(v)) for v in row)
+
+
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].astype(object).itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
 
 
 def assert_matches_sql(df, sql: str, tables_dir: str) -> None:
@@ -105,4 +119,4 @@ def assert_matches_sql(df, sql: str, tables_dir: str) -> None:
     g, w = rows_of(got, columns), rows_of(want, columns)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert _same(a, b), (a, b)
