@@ -103,6 +103,8 @@ def _sincos_sql(x: str, period: int) -> str:
 
 _COMPLETE_SQL = "date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL"
 
+FILTER_COMPLETE_SQL = f"SELECT * FROM incident_records WHERE {_COMPLETE_SQL}"
+
 FEATURE_VIEW_SQL = f"""
 WITH t AS (
   SELECT *, epoch_ms(date) AS crime_date,

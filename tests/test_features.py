@@ -13,7 +13,7 @@ CASES = [
     ("fill_missing", FT.FILL_MISSING_SQL),
     ("cyclical_encode", FT.CYCLICAL_ENCODE_SQL),
     ("geo_to_ecef", FT.GEO_TO_ECEF_SQL),
-    ("filter_complete", "SELECT * FROM incident_records WHERE date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL"),
+    ("filter_complete", FT.FILTER_COMPLETE_SQL),
 ]
 
 
