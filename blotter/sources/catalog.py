@@ -65,7 +65,7 @@ def partitioned_bucketed_table(
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            laid_out.write.insertInto(name, overwrite=True)
+            laid_out.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         return
