@@ -204,6 +204,7 @@ def check_year_range(
     header_pos = (
         c.where(F.col("line_no") == 1)
         .select("file_name", F.array_position(F.split("line", ","), "year").alias("_pos"))
+        .where(F.col("_pos") > 0)
     )
     data = c.where(~F.col("is_header") & ~F.col("is_empty")).join(header_pos, on="file_name", how="left")
     names = [n for n, _ in INCIDENT_FIELDS]
@@ -254,17 +255,41 @@ def raw_file_verification(lines: DataFrame, minimum: int = 8_500_000) -> DataFra
     return out
 
 
-def lines_from_files(files: DataFrame) -> DataFrame:
+def lines_from_files(files: DataFrame, name_pattern: str = "([^/]*)$") -> DataFrame:
     """Lines of whole text files as (file_name, line_no, line).
 
     ``files`` is ``spark.read.text(path, wholetext=True)`` (one row per file,
     a page of bounded size), so line numbers follow each file's own order
     however the files are spread over tasks. The line break ending the last
-    line does not start another line.
+    line does not start another line. ``name_pattern`` is a regular
+    expression whose first group takes the file name from the file's path.
     """
     content = F.col("value")
     body = F.when(content.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(content)
     return files.select(
-        F.regexp_extract(F.col("_metadata.file_path"), "[^/]*$", 0).alias("file_name"),
+        F.regexp_extract(F.col("_metadata.file_path"), name_pattern, 1).alias("file_name"),
         F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"),
     ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def read_landed_files(spark, folder: str, name_pattern: str = "([^/]*)$") -> DataFrame:
+    """Lines of every landed text file under ``folder`` as (file_name, line_no, line)."""
+    files = spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", "true").load(folder)
+    return lines_from_files(files.select("value", "_metadata"), name_pattern)
+
+
+def verify_landed_files(
+    spark, folder: str, manifest_path: str, minimum: int = 8_500_000, name_pattern: str = "([^/]*)$"
+) -> DataFrame:
+    """Check every landed file before loading and write its checksum manifest.
+
+    Returns the five per-file checks as pass/fail rows; the manifest of
+    (file_name, bytes, md5) is written as Parquet to ``manifest_path``.
+    """
+    from blotter.sources.files import file_manifest
+
+    manifest = file_manifest(spark, folder).select(
+        F.regexp_extract("path", name_pattern, 1).alias("file_name"), "bytes", "md5"
+    )
+    manifest.write.mode("overwrite").parquet(manifest_path)
+    return raw_file_verification(read_landed_files(spark, folder, name_pattern), minimum)
