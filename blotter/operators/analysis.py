@@ -257,3 +257,21 @@ WHERE year IS NOT NULL GROUP BY year ORDER BY year DESC LIMIT 10
 def preview(df: DataFrame, k: int = 10, key: str = "id") -> DataFrame:
     """The first k rows in key order, unchanged."""
     return df.orderBy(F.asc_nulls_last(key)).limit(k)
+
+
+def arrest_rate_by_type(incidents: DataFrame) -> DataFrame:
+    """Incidents, arrests and arrest rate per offence category (NULL its own group)."""
+    return rate_by(incidents, "primary_type", drop_null_key=False)
+
+
+ARREST_RATE_BY_TYPE_SQL = _rate_sql("primary_type", "true")
+
+
+def incidents_by_beat_year(incidents: DataFrame) -> DataFrame:
+    """Yearly incident volume per police beat; NULL beats and years are groups too."""
+    return incidents.groupBy("beat", "year").agg(F.count(F.lit(1)).alias("incidents"))
+
+
+INCIDENTS_BY_BEAT_YEAR_SQL = """
+SELECT beat, year, count(*)::BIGINT AS incidents FROM incident_records GROUP BY beat, year
+"""

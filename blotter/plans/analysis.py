@@ -59,3 +59,11 @@ def latest_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.preview(incidents(spark, tables_dir), k=10)
+
+
+def arrest_rate_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.arrest_rate_by_type(incidents(spark, tables_dir))
+
+
+def incidents_by_beat_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.incidents_by_beat_year(incidents(spark, tables_dir))

@@ -313,6 +313,7 @@ EVALUATION_SCHEMA = "model string, auc_roc double, auc_pr double, accuracy doubl
 @dataclass
 class TrainingResult:
     metrics: DataFrame
+    comparison: DataFrame
     chain: PipelineModel
     runs: dict
 
@@ -337,9 +338,9 @@ def train_arrest_models(spark: SparkSession, rows: DataFrame, folder: str, datab
         scored = s if scored is None else scored.unionByName(s)
     scored.write.mode("overwrite").parquet(f"{folder}/predictions")
     scored = spark.read.parquet(f"{folder}/predictions")
-    comparison = E.model_comparison(scored, list(MODEL_NAMES.values())).drop("best")
+    comparison = E.model_comparison(scored, list(MODEL_NAMES.values()))
     files.write_csv(scored, f"{folder}/predictions_csv")
-    files.write_csv(comparison, f"{folder}/evaluation_csv", single_file=True)
+    files.write_csv(comparison.drop("best"), f"{folder}/evaluation_csv", single_file=True)
     if database:
         from pyspark.sql import types as T
 
@@ -353,7 +354,7 @@ def train_arrest_models(spark: SparkSession, rows: DataFrame, folder: str, datab
             T._parse_datatype_string(EVALUATION_SCHEMA), "csv", options,
         )
     metrics = files.read_csv(spark, f"{folder}/evaluation_csv", EVALUATION_SCHEMA)
-    return TrainingResult(metrics, chain_run.chain, {k: r.cv for k, r in runs.items()})
+    return TrainingResult(metrics, comparison, chain_run.chain, {k: r.cv for k, r in runs.items()})
 
 
 def arrest_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,3 +362,37 @@ def arrest_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     database = "models_" + folder.rsplit("-", 1)[-1]
     catalog.create_database(spark, database, f"{folder}/{database}.db")
     return train_arrest_models(spark, model_rows(spark, tables_dir), folder, database).metrics
+
+
+def serving_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the warehouse, train the models, then replace the five dashboard tables.
+
+    Every value is computed from the warehouse, the fitted chain, the tuning
+    runs and the held-out predictions. Returns each published table's row
+    count as read back after its write.
+    """
+    from blotter.operators.quality import schema_info
+    from blotter.plans.common import publish
+    from blotter.plans.warehouse import rebuild_warehouse
+    from blotter.sources.tables import INCIDENTS, table_path
+
+    folder = run_dir(spark, "serving")
+    database = "warehouse_" + folder.rsplit("-", 1)[-1]
+    rebuild_warehouse(spark, table_path(tables_dir, INCIDENTS), database, f"{folder}/{database}.db")
+    result = train_arrest_models(spark, model_rows(spark, tables_dir), f"{folder}/models")
+    tables = {
+        "dataset_info": catalog.dataset_info(spark, database),
+        "schema_info": schema_info(spark, spark.table(f"{database}.crimes")),
+        "feature_groups": M.feature_groups(spark, result.chain),
+        "grid_summary": M.grid_summary(spark, result.runs),
+        "ml_evaluation": result.comparison,
+    }
+    counts = []
+    for name, df in tables.items():
+        published = publish(spark, df, name, folder)
+        counts.append(published.agg(F.count(F.lit(1)).alias("record_count")).select(
+            F.lit(name).alias("table_name"), "record_count"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

@@ -17,6 +17,8 @@ CASES = [
     ("count_by_year", A.COUNT_BY_YEAR_SQL),
     ("class_balance", A.CLASS_BALANCE_SQL),
     ("latest_years", A.LATEST_YEARS_SQL),
+    ("arrest_rate_by_type", A.ARREST_RATE_BY_TYPE_SQL),
+    ("incidents_by_beat_year", A.INCIDENTS_BY_BEAT_YEAR_SQL),
 ]
 
 
