@@ -68,6 +68,7 @@ def partitioned_bucketed_table(
             laid_out.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.catalog.refreshTable(name)
         return
     writer = laid_out.write.format("parquet").partitionBy(partition_col).bucketBy(buckets, bucket_col)
     if path:

@@ -61,6 +61,7 @@ def refresh_output(spark: SparkSession, out_dir: str, table: str, batch_ids: Dat
         if y not in kept:
             value = "NULL" if y is None else str(int(y))
             spark.sql(f"ALTER TABLE {catalog.quote(table)} DROP IF EXISTS PARTITION (year = {value})")
+    spark.catalog.refreshTable(table)
 
 
 def process_batch(out_dir: str, table: str, name_pattern: str = "([^/]*)$"):
@@ -109,4 +110,5 @@ def start_landing_stream(
 
 
 def ingested_rows(spark: SparkSession, table: str) -> DataFrame:
+    spark.catalog.refreshTable(table)
     return spark.table(table).select(*INCIDENT_COLUMNS)
