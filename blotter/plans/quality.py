@@ -54,7 +54,9 @@ def enforce_constraints(spark: SparkSession, tables_dir: str, quarantine_path: s
     Runs in quarantine mode: violations are written to a quarantine table and
     every distinct row is returned with ``valid`` and ``reasons``.
     """
-    path = quarantine_path or f"{run_dir(spark, 'constraints')}/quarantine"
-    annotated = Q.annotate_constraints(incidents(spark, tables_dir))
+    run = run_dir(spark, "constraints")
+    path = quarantine_path or f"{run}/quarantine"
+    Q.annotate_constraints(incidents(spark, tables_dir)).write.parquet(f"{run}/annotated")
+    annotated = spark.read.parquet(f"{run}/annotated")
     annotated.where("NOT valid").write.mode("overwrite").parquet(path)
     return annotated

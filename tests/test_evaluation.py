@@ -99,3 +99,21 @@ def test_scenario_evaluation_shapes(spark, tables_dir):
             assert abs(r.positives / r.rows - 0.4) < 0.05
         if r.scenario == "positives_10":
             assert abs(r.positives / r.rows - 0.1) < 0.05
+
+
+def test_blocked_curve_equals_single_block(spark, tables_dir):
+    """Block boundaries (with tied scores) do not change the areas."""
+    preds = spark.read.parquet(f"{tables_dir}/model_predictions.parquet")
+    counts = E.score_counts(preds)
+    from blotter.operators import evaluation as ev
+
+    one = {r.model: (r.auc_roc, r.auc_pr) for r in ev.curve_areas(counts).collect()}
+    saved = ev.CURVE_BLOCKS
+    try:
+        ev.CURVE_BLOCKS = 3
+        many = {r.model: (r.auc_roc, r.auc_pr) for r in ev.curve_areas(counts).collect()}
+    finally:
+        ev.CURVE_BLOCKS = saved
+    for m in one:
+        assert math.isclose(one[m][0], many[m][0], rel_tol=1e-12)
+        assert math.isclose(one[m][1], many[m][1], rel_tol=1e-12)
