@@ -9,7 +9,7 @@ from blotter.operators import evaluation as E
 from blotter.operators import sampling as S
 from blotter.operators.features import model_input
 from blotter.plans.common import publish
-from blotter.session import run_dir
+from blotter.session import materialize, run_dir
 from blotter.sources import files
 from blotter.functions.expressions import with_row_key
 from blotter.sources.tables import incidents, predictions, scenario_targets
@@ -34,7 +34,7 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the models, write the comparison as headed CSV and publish it."""
     run = run_dir(spark, "model-comparison")
-    comparison = E.model_comparison(predictions(spark, tables_dir))
+    comparison = materialize(E.model_comparison(predictions(spark, tables_dir)))
     files.write_csv(comparison, f"{run}/ml_evaluation_csv", single_file=True)
     return publish(spark, comparison, "ml_evaluation", run)
 
@@ -66,7 +66,7 @@ def scenario_evaluation(spark: SparkSession, tables_dir: str, seed: int = 42) ->
     types = latest_version(incidents(spark, tables_dir), ["primary_type"])
     rows = scored.join(types, on="id", how="left")
     kept = S.scenario_resample(rows, scenario_targets(spark, tables_dir), seed=seed, group_cols=["model"])
-    counts = E.score_counts(kept, group_cols=["scenario", "model"])
+    counts = materialize(E.score_counts(kept, group_cols=["scenario", "model"]))
     areas = E.curve_areas(counts, ["scenario", "model"]).select("scenario", "model", "auc_pr")
     sizes = counts.groupBy("scenario", "model").agg(
         F.sum("n").cast("long").alias("rows"),

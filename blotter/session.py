@@ -76,3 +76,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     except Exception:
         pass
     return base
+
+
+def materialize(df):
+    """Compute ``df`` once, store it in the shared folder, and read it back.
+
+    Used where a small intermediate result feeds several branches of one
+    report: each branch then reads the stored copy instead of recomputing the
+    input, and the lineage is cut there. One write job (a checkpoint would
+    compute its input twice); the copy lives in the shared folder, so losing
+    an executor does not lose it.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
