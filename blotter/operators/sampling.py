@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.expressions import ROW_KEY, hash_draw
+from blotter.session import broadcast_if_small
 
 
 def _key_cols(df: DataFrame, key: list[str] | None) -> list[str]:
@@ -129,10 +130,12 @@ def scenario_resample(
     value that has rows, m = min(n_v / p_v), and a row of value v is kept with
     probability p_v * m / n_v. Unlisted values are dropped.
 
-    Each row is matched to its scenario values by an equi-join with the small
-    targets table, the per-value counts are a grouped aggregation, and the
-    keep probabilities are joined back on (scenario, value): no window holds a
-    hot value's rows.
+    Each row is matched to its scenario values by a join with the targets
+    table, the per-value counts are a grouped aggregation, and the keep
+    probabilities are joined back on (scenario, value). Both lookups have one
+    row per listed value, and their keys have few distinct values, so a
+    shuffle join would send a whole value (say, every negative row) to one
+    task: they are broadcast, after a check of their size.
     """
     group_cols = group_cols or []
     keys = _key_cols(rows, key)
@@ -153,7 +156,7 @@ def scenario_resample(
         F.col("value").alias("_value"),
         F.col("share").cast("double").alias("_share"),
     )
-    matched = candidates.join(t, on=["_column_name", "_value"], how="inner")
+    matched = candidates.join(broadcast_if_small(t), on=["_column_name", "_value"], how="inner")
     n_v = matched.groupBy("scenario", *group_cols, "_value", "_share").agg(F.count(F.lit(1)).alias("_n"))
     m = (
         n_v.where(F.col("_share") > 0)
@@ -164,6 +167,6 @@ def scenario_resample(
         "scenario", *group_cols, "_value",
         (F.col("_share") * F.col("_m") / F.col("_n")).alias("_keep"),
     )
-    kept = matched.join(probs, on=["scenario", *group_cols, "_value"])
+    kept = matched.join(broadcast_if_small(probs), on=["scenario", *group_cols, "_value"])
     d = hash_draw(seed, "scenario", F.col("scenario"), *keys)
     return kept.where(d < F.col("_keep")).drop("_column_name", "_value", "_share", "_keep")

@@ -91,3 +91,22 @@ def materialize(df):
     path = f"{shared_dir(spark)}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Largest number of rows a side may have to be broadcast by ``broadcast_if_small``.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
+    """Mark ``df`` for broadcasting only after checking it has at most ``max_rows`` rows.
+
+    For lookups whose join keys have very few distinct values (so a shuffle
+    join would put a whole key in one task). The check counts at most
+    ``max_rows + 1`` rows; a larger side is returned unmarked and the planner
+    chooses a shuffle join.
+    """
+    from pyspark.sql import functions as F
+
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
