@@ -8,6 +8,7 @@ executor costs a re-read, not a re-run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -141,6 +142,18 @@ def feature_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.feature_groups(spark, run.chain)
 
 
+def fit_concurrently(estimators: dict, train: DataFrame) -> dict:
+    """Fit independent estimators at the same time from driver threads.
+
+    Each fit is a series of small distributed jobs (a boosted model runs
+    several per round); running the families side by side keeps the
+    cluster's cores busy instead of waiting on one family's job chain.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(estimators))) as pool:
+        futures = {name: pool.submit(est.fit, train) for name, est in estimators.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 # ---------------------------------------------------------------------------
 # Pilot models
 
@@ -210,10 +223,10 @@ def feature_importance(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 def pilot_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three pilot models compared on held-out rows, ranked by AUC-PR."""
     train, test, bins = _pilot_split(spark, tables_dir)
+    models = fit_concurrently({kind: _pilot_estimator(kind, bins) for kind in E.DEFAULT_MODEL_ORDER}, train)
     scored = None
     for kind in E.DEFAULT_MODEL_ORDER:
-        model = _pilot_estimator(kind, bins).fit(train)
-        s = M.scored_rows(model.transform(test)).select(
+        s = M.scored_rows(models[kind].transform(test)).select(
             F.lit(kind).alias("model"), F.col("probability").alias("score"), "label", "prediction"
         )
         scored = s if scored is None else scored.unionByName(s)
@@ -273,7 +286,9 @@ def tune_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     chain_run = fit_chain(spark, _tuning_rows(spark, tables_dir), run_dir(spark, "grid-summary"))
-    runs = {kind: tune(chain_run, kind).cv for kind in ("RF", "GBT")}
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        futures = {kind: pool.submit(tune, chain_run, kind) for kind in ("RF", "GBT")}
+        runs = {kind: f.result().cv for kind, f in futures.items()}
     return M.grid_summary(spark, runs)
 
 
@@ -329,7 +344,9 @@ def train_arrest_models(spark: SparkSession, rows: DataFrame, folder: str, datab
     chain_run = fit_chain(spark, sample, folder)
     for name, part in (("train", chain_run.train), ("test", chain_run.test)):
         files.write_json(part.select("features", "label"), f"{folder}/json/{name}")
-    runs = {kind: tune(chain_run, kind) for kind in ("RF", "GBT")}
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        futures = {kind: pool.submit(tune, chain_run, kind) for kind in ("RF", "GBT")}
+        runs = {kind: f.result() for kind, f in futures.items()}
     scored = None
     for kind, run in runs.items():
         s = run.predictions.select(

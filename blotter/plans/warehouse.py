@@ -233,9 +233,9 @@ def analysis_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = incidents(spark, tables_dir)
     parts = []
     for name, query, key in ANALYSIS_QUERIES:
-        result = query(source)
-        files.write_csv(result, f"{run}/{name}", single_file=True)
-        published = publish(spark, result, f"{name}_results", run)
+        # Publish first, then write the CSV from the published copy: one scan per report.
+        published = publish(spark, query(source), f"{name}_results", run)
+        files.write_csv(published, f"{run}/{name}", single_file=True)
         count_col = "total_crimes" if "total_crimes" in published.columns else "crime_count"
         parts.append(
             published.select(

@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_matches_sql
+from sql_compare import assert_matches_sql
 
 from blotter.operators import analysis as A
 from blotter.plans import analysis as P

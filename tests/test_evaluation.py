@@ -1,7 +1,7 @@
 import math
 
 import pytest
-from conftest import assert_matches_sql
+from sql_compare import assert_matches_sql
 
 from blotter.operators import evaluation as E
 from blotter.plans import evaluation as P

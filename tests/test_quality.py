@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_matches_sql, duck
+from sql_compare import assert_matches_sql, duck
 
 from blotter.operators import quality as Q
 from blotter.plans import quality as P
@@ -62,6 +62,7 @@ def test_checks_both_pass_and_fail(spark):
 
 
 def test_enforce_constraints_fails_by_default(spark):
+    # Made-up incident records for the test.
     from blotter.schema import WAREHOUSE_SCHEMA
 
     good = [1, "HA1", 0, "b", "0100", "THEFT", "d", "STREET", True, False, "0101",
