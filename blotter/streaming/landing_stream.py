@@ -8,10 +8,11 @@ of adding to it. The stream's checkpoint records which files each batch
 read, so a restarted stream resumes after the last committed batch:
 nothing is lost and nothing is counted twice.
 
-After every batch the output table is refreshed from all stored parsed
-lines with the batch rules (identical records once, ids with two distinct
-records rejected, across files). Only the year partitions that hold rows of
-the ids in the batch are rewritten.
+The output table is maintained incrementally. Whether an id is accepted
+depends only on that id's records (identical records once; two distinct
+records reject the id), so a batch re-decides only the ids it carries,
+from their stored records in all batches, and rewrites only the year
+partitions holding those ids' old or new rows.
 """
 
 from __future__ import annotations
@@ -34,36 +35,49 @@ def stored_parsed(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(parsed_dir(out_dir)).drop("batch")
 
 
-def refresh_output(spark: SparkSession, out_dir: str, table: str, batch_ids: DataFrame | None = None) -> None:
-    """Rewrite the output table and quarantine from the stored parsed lines.
+def refresh_output(spark: SparkSession, out_dir: str, table: str, batch_id: int) -> None:
+    """Bring the output table and quarantine up to date after batch ``batch_id``."""
+    batch = spark.read.parquet(f"{parsed_dir(out_dir)}/batch={batch_id}")
+    ids = batch.where(F.col("id").isNotNull()).select("id").distinct()
+    touched = stored_parsed(spark, out_dir).join(ids, on="id", how="left_semi")
+    accepted, duplicates = L.accept_records(touched)
+    rule_rejects = _rule_rejects(batch)
+    quarantine = rule_rejects.unionByName(duplicates.where(F.col("reason") == "duplicate_id"))
+    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
 
-    With ``batch_ids`` only the year partitions holding records of those ids
-    are replaced (dynamic partition overwrite); otherwise the whole table.
-    """
-    parsed = stored_parsed(spark, out_dir)
-    accepted, rejected = L.accept_records(parsed)
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    if not spark.catalog.tableExists(table) or batch_ids is None:
-        spark.sql(f"DROP TABLE IF EXISTS {catalog.quote(table)}")
+    if not spark.catalog.tableExists(table):
         catalog.partitioned_bucketed_table(accepted, table, path=f"{out_dir}/table")
         return
-    years = (
-        parsed.join(batch_ids, on="id", how="left_semi").select(F.col("year").cast("int").alias("year")).distinct()
-    )
-    changed = accepted.join(years, accepted["year"].eqNullSafe(years["year"]), "left_semi")
-    side = f"{out_dir}/refresh"
-    changed.write.mode("overwrite").parquet(side)
+    current = spark.table(table).select(*INCIDENT_COLUMNS)
+    old_rows = current.join(ids, on="id", how="left_semi")
+    years = old_rows.select("year").unionByName(accepted.select("year")).distinct()
+    in_years = current.join(years, current["year"].eqNullSafe(years["year"]), "left_semi")
+    kept = in_years.join(ids, on="id", how="left_anti")
+    side = f"{out_dir}/refresh/batch={batch_id}"
+    kept.unionByName(accepted).write.mode("overwrite").parquet(side)
     rows = spark.read.parquet(side)
-    kept = {r.year for r in rows.select("year").distinct().collect()}
-    if kept:
+    kept_years = {r.year for r in rows.select("year").distinct().collect()}
+    if kept_years:
         catalog.partitioned_bucketed_table(rows, table)
     for y in [r.year for r in years.collect()]:
-        if y not in kept:
+        if y not in kept_years:
             value = "NULL" if y is None else str(int(y))
             spark.sql(f"ALTER TABLE {catalog.quote(table)} DROP IF EXISTS PARTITION (year = {value})")
     spark.catalog.refreshTable(table)
 
 
+def _rule_rejects(parsed: DataFrame) -> DataFrame:
+    """Lines of one batch that break a load rule, with the broken rules."""
+    return parsed.where(F.size("reasons") > 0).select(
+        "file_name", "line_no", "line", F.array_join("reasons", ";").alias("reason")
+    )
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every rejected line so far, once, with its reason."""
+    return spark.read.parquet(f"{out_dir}/quarantine").drop("batch").distinct()
+
+
 def process_batch(out_dir: str, table: str, name_pattern: str = "([^/]*)$"):
     """The ``foreachBatch`` function: parse, store by batch id, refresh the output."""
 
@@ -72,9 +86,7 @@ def process_batch(out_dir: str, table: str, name_pattern: str = "([^/]*)$"):
         lines = L.lines_from_files(files, name_pattern)
         parsed = L.parse_records(lines)
         parsed.write.mode("overwrite").parquet(f"{parsed_dir(out_dir)}/batch={batch_id}")
-        batch = spark.read.parquet(f"{parsed_dir(out_dir)}/batch={batch_id}")
-        ids = batch.where(F.col("id").isNotNull()).select("id").distinct()
-        refresh_output(spark, out_dir, table, ids)
+        refresh_output(spark, out_dir, table, batch_id)
 
     return run
 
