@@ -37,13 +37,17 @@ def _is_local(spark: SparkSession) -> bool:
     return master.startswith("local")
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job output and checkpoints.
 
     It is ``spark.checkpoint.dir`` when the session names one. Only a local
-    session without that setting gets a fresh folder of its own, which is then
-    also set as the session's checkpoint folder. On a cluster the setting is
-    required, since a machine-local folder would not be seen by executors.
+    session without that setting gets a fresh folder of its own (one per
+    application, also used as its checkpoint folder). On a cluster the
+    setting is required, since a machine-local folder would not be seen by
+    executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -52,13 +56,16 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs need a shared folder for their output"
         )
-    folder = tempfile.mkdtemp(prefix="blotter-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    try:
-        spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
-    except Exception:
-        pass
-    return folder
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_FOLDERS:
+        folder = tempfile.mkdtemp(prefix="blotter-")
+        _LOCAL_FOLDERS[app] = folder
+        try:
+            if not spark.sparkContext.getCheckpointDir():
+                spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
+        except Exception:
+            pass
+    return _LOCAL_FOLDERS[app]
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
