@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.expressions import ROW_KEY, hash_draw
-from blotter.session import broadcast_if_small
+from blotter.session import broadcast_if_small, materialize
 
 
 def _key_cols(df: DataFrame, key: list[str] | None) -> list[str]:
@@ -130,34 +130,45 @@ def scenario_resample(
     value that has rows, m = min(n_v / p_v), and a row of value v is kept with
     probability p_v * m / n_v. Unlisted values are dropped.
 
-    Each row is matched to its scenario values by a join with the targets
-    table, the per-value counts are a grouped aggregation, and the keep
-    probabilities are joined back on (scenario, value). Both lookups have one
-    row per listed value, and their keys have few distinct values, so a
-    shuffle join would send a whole value (say, every negative row) to one
-    task: they are broadcast, after a check of their size.
+    The per-value counts come from one small aggregate of (group, label,
+    category) counts; the keep probabilities (one row per scenario, group and
+    value) are stored once. Rows then meet the targets and the probabilities
+    in broadcast joins: their keys have few distinct values, so a shuffle
+    join would send a whole value (say, every negative row) to one task. Both
+    sides are broadcast only after a check of their size. Reads ``rows``
+    twice (counts, then the draw), so pass stored rows when they are costly.
     """
     group_cols = group_cols or []
     keys = _key_cols(rows, key)
     label_text = F.when(F.col(label) == 1.0, "1").when(F.col(label) == 0.0, "0")
-    candidates = rows.withColumn(
-        "_values",
-        F.array(
-            F.struct(F.lit("label").alias("column_name"), label_text.alias("value")),
-            F.struct(F.lit("primary_type").alias("column_name"), F.col("primary_type").alias("value")),
-        ),
-    ).select("*", F.explode("_values").alias("_v")).drop("_values")
-    candidates = candidates.select(
-        "*", F.col("_v.column_name").alias("_column_name"), F.col("_v.value").alias("_value")
-    ).drop("_v")
-    t = targets.select(
-        "scenario",
-        F.col("column_name").alias("_column_name"),
-        F.col("value").alias("_value"),
-        F.col("share").cast("double").alias("_share"),
+    t = broadcast_if_small(
+        targets.select(
+            "scenario",
+            F.col("column_name").alias("_column_name"),
+            F.col("value").alias("_value"),
+            F.col("share").cast("double").alias("_share"),
+        )
+    )
+
+    def scenario_values(df: DataFrame) -> DataFrame:
+        pairs = F.array(
+            F.struct(F.lit("label").alias("c"), F.col("_label_text").alias("v")),
+            F.struct(F.lit("primary_type").alias("c"), F.col("primary_type").alias("v")),
+        )
+        return df.select("*", F.explode(pairs).alias("_cv")).select(
+            "*", F.col("_cv.c").alias("_column_name"), F.col("_cv.v").alias("_value")
+        ).drop("_cv")
+
+    # Per-value row counts from a small (group, label, category) aggregate.
+    stats = rows.groupBy(*group_cols, label_text.alias("_label_text"), "primary_type").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    n_v = (
+        scenario_values(stats)
+        .join(t, on=["_column_name", "_value"])
+        .groupBy("scenario", *group_cols, "_value", "_share")
+        .agg(F.sum("_rows").alias("_n"))
     )
-    matched = candidates.join(broadcast_if_small(t), on=["_column_name", "_value"], how="inner")
-    n_v = matched.groupBy("scenario", *group_cols, "_value", "_share").agg(F.count(F.lit(1)).alias("_n"))
     m = (
         n_v.where(F.col("_share") > 0)
         .groupBy("scenario", *group_cols)
@@ -167,6 +178,8 @@ def scenario_resample(
         "scenario", *group_cols, "_value",
         (F.col("_share") * F.col("_m") / F.col("_n")).alias("_keep"),
     )
-    kept = matched.join(broadcast_if_small(probs), on=["scenario", *group_cols, "_value"])
+    probs = broadcast_if_small(materialize(probs))
+    matched = scenario_values(rows.withColumn("_label_text", label_text)).join(t, on=["_column_name", "_value"])
+    kept = matched.join(probs, on=["scenario", *group_cols, "_value"])
     d = hash_draw(seed, "scenario", F.col("scenario"), *keys)
-    return kept.where(d < F.col("_keep")).drop("_column_name", "_value", "_share", "_keep")
+    return kept.where(d < F.col("_keep")).drop("_column_name", "_value", "_share", "_keep", "_label_text")

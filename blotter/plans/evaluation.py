@@ -64,7 +64,7 @@ def scenario_evaluation(spark: SparkSession, tables_dir: str, seed: int = 42) ->
     """AUC-PR of each model on test sets resampled to each scenario's mix."""
     scored = with_row_key(predictions(spark, tables_dir))
     types = latest_version(incidents(spark, tables_dir), ["primary_type"])
-    rows = scored.join(types, on="id", how="left")
+    rows = materialize(scored.join(types, on="id", how="left"))
     kept = S.scenario_resample(rows, scenario_targets(spark, tables_dir), seed=seed, group_cols=["model"])
     counts = materialize(E.score_counts(kept, group_cols=["scenario", "model"]))
     areas = E.curve_areas(counts, ["scenario", "model"]).select("scenario", "model", "auc_pr")
