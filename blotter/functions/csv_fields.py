@@ -28,13 +28,14 @@ TEXT_SCHEMA = ", ".join(f"`{name}` STRING" for name, _ in INCIDENT_FIELDS)
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-# A double-quoted CSV value: quotes inside are doubled.
-_QUOTED_VALUE = '"(?:[^"]|"")*"'
+# A run of quoted text. A value with doubled inner quotes ("x ""y""") is a
+# sequence of such runs, so removing every run removes the whole value.
+_QUOTED_RUN = '"[^"]*"'
 
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def first_field(line: Column) -> Column:
@@ -48,9 +49,13 @@ def is_header(line: Column) -> Column:
 
 
 def field_count(line: Column) -> Column:
-    """Number of comma-separated fields under CSV quoting."""
-    unquoted = F.regexp_replace(line, _QUOTED_VALUE, "Q")
-    return F.size(F.split(unquoted, ",", -1))
+    """Number of comma-separated fields under CSV quoting.
+
+    Quoted text is removed first (only on lines that have a quote), then
+    the commas are counted from the length difference.
+    """
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_RUN, "")).otherwise(line)
+    return (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1).cast("int")
 
 
 def let(value: Column, body) -> Column:

@@ -88,8 +88,17 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """
     records = merge_parts(lines)
     parsed = records.select("file_name", "line_no", "line", parse_line(F.col("line"), _reasons).alias("_p"))
+    # A one-row generator ends the parse: later filters on the parsed columns
+    # cannot be pushed below it, so they never evaluate the parse a second time.
     return parsed.select(
-        "file_name", "line_no", "line", "_p.n_fields", *[f"_p.{c}" for c in INCIDENT_COLUMNS], "_p.reasons"
+        F.inline(
+            F.array(
+                F.struct(
+                    "file_name", "line_no", "line", "_p.n_fields",
+                    *[f"_p.{c}" for c in INCIDENT_COLUMNS], "_p.reasons",
+                )
+            )
+        )
     )
 
 
