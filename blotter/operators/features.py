@@ -162,14 +162,14 @@ SELECT id, primary_type, iucr, location_description, beat, district::INTEGER AS
 FROM incident_records WHERE {_COMPLETE_SQL}
 """
 
-# Fills as one SQL statement over model_input rows, so that a fitted pipeline
-# saves them with its other stages.
+# Fills as one SQL statement, so that a fitted pipeline saves them with its
+# other stages; columns other than the eight filled ones pass through.
 FILL_MISSING_STATEMENT = (
-    "SELECT id, "
+    "SELECT * EXCEPT (" + ", ".join(CATEGORICAL_COLUMNS + NUMERIC_FILL_COLUMNS) + "), "
     + ", ".join(f"coalesce({c}, '{UNKNOWN}') AS {c}" for c in CATEGORICAL_COLUMNS)
     + ", "
     + ", ".join(f"coalesce(CAST({c} AS DOUBLE), -1.0D) AS {c}" for c in NUMERIC_FILL_COLUMNS)
-    + ", latitude, longitude, domestic, hour_of_day, day_of_week, month, label FROM __THIS__"
+    + " FROM __THIS__"
 )
 
 

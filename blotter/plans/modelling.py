@@ -108,15 +108,16 @@ class ChainRun:
 
 def fit_chain(spark: SparkSession, rows: DataFrame, folder: str) -> ChainRun:
     """Split, fit the chain on train only, save it, and store train/test features."""
-    train_rows, test_rows = split(rows)
-    chain = M.feature_chain().fit(train_rows)
+    tagged = S.train_test_split(rows, 0.8, 42)
+    chain = M.feature_chain().fit(tagged.where("split = 'train'").drop("split"))
     chain.write().overwrite().save(f"{folder}/feature_chain")
     chain = PipelineModel.load(f"{folder}/feature_chain")
-    keep = ["id", "features", "label"]
-    for name, part in (("train", train_rows), ("test", test_rows)):
-        chain.transform(part).select(*keep).write.mode("overwrite").parquet(f"{folder}/{name}_features")
-    train = spark.read.parquet(f"{folder}/train_features")
-    test = spark.read.parquet(f"{folder}/test_features")
+    # Both splits go through the chain in one pass, stored by split.
+    features = chain.transform(tagged).select("id", "features", "label", "split")
+    features.write.mode("overwrite").partitionBy("split").parquet(f"{folder}/features")
+    stored = spark.read.parquet(f"{folder}/features")
+    train = stored.where("split = 'train'").drop("split")
+    test = stored.where("split = 'test'").drop("split")
     return ChainRun(chain, train, test, folder)
 
 

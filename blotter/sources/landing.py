@@ -295,10 +295,12 @@ def verify_landed_files(
     Returns the five per-file checks as pass/fail rows; the manifest of
     (file_name, bytes, md5) is written as Parquet to ``manifest_path``.
     """
+    from blotter.session import materialize
     from blotter.sources.files import file_manifest
 
     manifest = file_manifest(spark, folder).select(
         F.regexp_extract("path", name_pattern, 1).alias("file_name"), "bytes", "md5"
     )
     manifest.write.mode("overwrite").parquet(manifest_path)
-    return raw_file_verification(read_landed_files(spark, folder, name_pattern), minimum)
+    # The five checks all read the lines: split the files into lines once.
+    return raw_file_verification(materialize(read_landed_files(spark, folder, name_pattern)), minimum)
