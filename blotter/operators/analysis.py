@@ -275,3 +275,29 @@ def incidents_by_beat_year(incidents: DataFrame) -> DataFrame:
 INCIDENTS_BY_BEAT_YEAR_SQL = """
 SELECT beat, year, count(*)::BIGINT AS incidents FROM incident_records GROUP BY beat, year
 """
+
+
+MS_PER_DAY = 86_400_000
+
+
+def update_lag_by_year(incidents: DataFrame) -> DataFrame:
+    """Per stored year: rows, rows changed after the incident, and the mean delay.
+
+    ``updated_later`` counts rows whose ``updated_on`` is after ``date``;
+    ``avg_lag_days`` is the mean of (updated_on - date) in days over rows that
+    have both times. NULL years are a group.
+    """
+    lag = (F.col("updated_on") - F.col("date")) / F.lit(float(MS_PER_DAY))
+    return incidents.groupBy("year").agg(
+        F.count(F.lit(1)).alias("records"),
+        count_true(F.col("updated_on") > F.col("date")).alias("updated_later"),
+        F.avg(lag).alias("avg_lag_days"),
+    )
+
+
+UPDATE_LAG_BY_YEAR_SQL = """
+SELECT year, count(*)::BIGINT AS records,
+       (count(*) FILTER (WHERE updated_on > date))::BIGINT AS updated_later,
+       avg((updated_on - date) / 86400000.0) AS avg_lag_days
+FROM incident_records GROUP BY year
+"""

@@ -67,3 +67,7 @@ def arrest_rate_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incidents_by_beat_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.incidents_by_beat_year(incidents(spark, tables_dir))
+
+
+def update_lag_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.update_lag_by_year(incidents(spark, tables_dir))

@@ -60,3 +60,7 @@ def enforce_constraints(spark: SparkSession, tables_dir: str, quarantine_path: s
     annotated = spark.read.parquet(f"{run}/annotated")
     annotated.where("NOT valid").write.mode("overwrite").parquet(path)
     return annotated
+
+
+def location_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.location_text_variants(incidents(spark, tables_dir))

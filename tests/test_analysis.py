@@ -19,6 +19,7 @@ CASES = [
     ("latest_years", A.LATEST_YEARS_SQL),
     ("arrest_rate_by_type", A.ARREST_RATE_BY_TYPE_SQL),
     ("incidents_by_beat_year", A.INCIDENTS_BY_BEAT_YEAR_SQL),
+    ("update_lag_by_year", A.UPDATE_LAG_BY_YEAR_SQL),
 ]
 
 

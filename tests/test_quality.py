@@ -13,6 +13,7 @@ CASES = [
     ("table_summary", Q.TABLE_SUMMARY_SQL),
     ("warehouse_quality_report", Q.WAREHOUSE_QUALITY_REPORT_SQL),
     ("enforce_constraints", Q.ENFORCE_CONSTRAINTS_SQL),
+    ("location_text_variants", Q.LOCATION_TEXT_VARIANTS_SQL),
 ]
 
 
