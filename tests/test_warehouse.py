@@ -157,3 +157,23 @@ def test_analysis_publish_equals_reports(spark, tables_dir, incidents_df):
         assert g.crime_count == r.crime_count and g.arrests is None
     assert {("q7", "true"), ("q7", "false")} <= set(got)
     assert spark.table("serving.q1_results").count() == A.arrest_rate_by_district(incidents_df).count()
+
+
+def test_bucketed_layout_prunes_buckets_and_skips_the_shuffle(spark, incidents_df, tmp_path):
+    from blotter.operators.analysis import arrest_rate_by_district
+
+    catalog.create_database(spark, "bucket_test", str(tmp_path / "db"))
+    name = "bucket_test.crimes"
+    catalog.partitioned_bucketed_table(incidents_df, name, path=str(tmp_path / "t"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        one = spark.table(name).where("district = 5").groupBy("district").count()
+        one = one._jdf.queryExecution().executedPlan().toString()
+        grouped = spark.table(name).groupBy("district").count()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "SelectedBucketsCount: 1 out of 22" in one
+    assert "Exchange" not in grouped and "Bucketed: true" in grouped
+    assert sorted(map(tuple, arrest_rate_by_district(spark.table(name)).collect())) == sorted(
+        map(tuple, arrest_rate_by_district(incidents_df).collect())
+    )
