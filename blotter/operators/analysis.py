@@ -12,16 +12,12 @@ table registered as a view under its own name) that states the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.expressions import count_true, epoch_ms_to_timestamp, hour_of_day, rate
 
 
-def _c(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def rate_by(
     df: DataFrame,
     key: str,

@@ -35,9 +35,6 @@ from blotter.schema import (
 LANDING_NOT_NULL = ("id", "primary_type", "arrest", "domestic")
 LANDING_MAX_LENGTHS = {"case_number": 20}
 
-CHECK_COLUMNS = ["file_name", "check", "observed", "expected", "passed"]
-
-
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Lines without a trailing carriage return, tagged as header or empty."""
     line = strip_cr(F.col("line"))
