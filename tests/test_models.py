@@ -110,3 +110,20 @@ def test_pilot_features_skip_incomplete_rows(spark, tables_dir):
     feats = P.pilot_features(spark, tables_dir)
     assert feats.where(F.size("features") != 17).count() == 0
     assert feats.count() <= spark.read.parquet(f"{tables_dir}/incident_records.parquet").count()
+
+
+def test_unit_save_load_scores_identically(spark, tables_dir, tmp_path):
+    rows = P.model_rows(spark, tables_dir)
+    run = P.fit_chain(spark, rows, str(tmp_path / "unit_chain"))
+    forest = M.random_forest(num_trees=5, max_bins=64).fit(run.train)
+    unit = PipelineModel(stages=[*run.chain.stages, forest])
+    path = str(tmp_path / "unit")
+    unit.write().overwrite().save(path)
+    unit.write().overwrite().save(path)
+    loaded = PipelineModel.load(path)
+    _, test_rows = P.split(rows)
+    before = sorted(tuple(r) for r in M.scored_rows(unit.transform(test_rows)).collect())
+    after = sorted(tuple(r) for r in M.scored_rows(loaded.transform(test_rows)).collect())
+    assert len(before) == len(after)
+    for a, b in zip(before, after):
+        assert a[:3] == b[:3] and abs(a[3] - b[3]) <= 1e-12
