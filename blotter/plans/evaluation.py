@@ -16,18 +16,22 @@ from blotter.sources.tables import incidents, predictions, scenario_targets
 
 
 def auc_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area under the ROC curve of each model's held-out scores."""
     return E.auc_roc(predictions(spark, tables_dir))
 
 
 def auc_pr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area under the precision-recall curve of each model's held-out scores."""
     return E.auc_pr(predictions(spark, tables_dir))
 
 
 def accuracy_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and class-size-weighted F1 of each model's predicted classes."""
     return E.accuracy_f1(predictions(spark, tables_dir))
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per model, label and predicted class, for a dashboard chart."""
     return E.confusion_matrix(predictions(spark, tables_dir))
 
 
@@ -40,6 +44,7 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrest_signal_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model comparison of two scorers computed from the data: category rate and district rate."""
     return E.arrest_signal_by_type(model_input(incidents(spark, tables_dir)))
 
 

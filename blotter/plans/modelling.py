@@ -34,6 +34,7 @@ def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """(train, test) rows of an 80/20 hash split."""
     tagged = S.train_test_split(rows, 0.8, seed)
     return tagged.where("split = 'train'").drop("split"), tagged.where("split = 'test'").drop("split")
 
@@ -140,6 +141,7 @@ def json_split_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assembled inputs per feature group, read from a fitted feature chain."""
     run = fit_chain(spark, model_rows(spark, tables_dir), run_dir(spark, "feature-groups"))
     return M.feature_groups(spark, run.chain)
 
@@ -161,6 +163,7 @@ def fit_concurrently(estimators: dict, train: DataFrame) -> dict:
 
 
 def pilot_view(spark: SparkSession, tables_dir: str, n: int = 850_000) -> DataFrame:
+    """Up to n rows of the analysis view, the pilot sample."""
     return S.limit_sample(feature_view(incidents(spark, tables_dir, row_key=True)), n)
 
 
@@ -175,6 +178,7 @@ def pilot_feature_rows(spark: SparkSession, tables_dir: str):
 
 
 def pilot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seventeen-slot pilot feature vectors of the stored sample."""
     feats, _ = pilot_feature_rows(spark, tables_dir)
     return M.as_arrays(feats.select("id", "features", "arrest_flag"), ["features"])
 
@@ -205,18 +209,22 @@ def _train_pilot(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
 
 
 def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic regression on the pilot features, scored on the held-out rows."""
     return _train_pilot(spark, tables_dir, "logistic_regression")
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 50-tree random forest on the pilot features, scored on the held-out rows."""
     return _train_pilot(spark, tables_dir, "random_forest")
 
 
 def train_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boosted trees (50 rounds) on the pilot features, scored on the held-out rows."""
     return _train_pilot(spark, tables_dir, "gbt")
 
 
 def feature_importance(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The 10 most important pilot features of a random forest, by name."""
     train, _, bins = _pilot_split(spark, tables_dir)
     forest = _pilot_estimator("random_forest", bins).fit(train)
     return M.feature_importance(spark, forest, M.pilot_slot_names(), k)
@@ -277,14 +285,17 @@ def _tune_job(spark: SparkSession, tables_dir: str, kind: str) -> TuneRun:
 
 
 def tune_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Random forest tuned by 3-fold cross-validation on AUC-PR, scored on test."""
     return _tune_job(spark, tables_dir, "RF").predictions
 
 
 def tune_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boosted trees tuned by 3-fold cross-validation on AUC-PR, scored on test."""
     return _tune_job(spark, tables_dir, "GBT").predictions
 
 
 def grid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The searched grid of both tuning runs, per model and parameter."""
     chain_run = fit_chain(spark, _tuning_rows(spark, tables_dir), run_dir(spark, "grid-summary"))
     with ThreadPoolExecutor(max_workers=2) as pool:
         futures = {kind: pool.submit(tune, chain_run, kind) for kind in ("RF", "GBT")}
@@ -373,6 +384,7 @@ def train_arrest_models(spark: SparkSession, rows: DataFrame, folder: str, datab
 
 
 def arrest_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole modelling flow; held-out metrics of both tuned models."""
     folder = run_dir(spark, "arrest-models")
     database = "models_" + folder.rsplit("-", 1)[-1]
     catalog.create_database(spark, database, f"{folder}/{database}.db")

@@ -17,34 +17,42 @@ def quality_stats(spark: SparkSession, tables_dir: str, snapshot_path: str | Non
 
 
 def null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of rows with a NULL date, latitude, longitude and primary type."""
     return Q.null_rates(incidents(spark, tables_dir))
 
 
 def geo_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest and largest latitude and longitude of located rows."""
     return Q.geo_bounds(incidents(spark, tables_dir))
 
 
 def year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last year and the number of distinct years."""
     return Q.year_coverage(incidents(spark, tables_dir))
 
 
 def check_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct ids and their difference (a warning)."""
     return Q.check_duplicate_ids(incidents(spark, tables_dir))
 
 
 def check_geo_box(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located rows outside the city box, as a pass/fail row."""
     return Q.check_geo_box(incidents(spark, tables_dir))
 
 
 def table_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-line text summary: rows, unique ids, latest and earliest year."""
     return Q.table_summary(incidents(spark, tables_dir))
 
 
 def warehouse_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table-level quality check as pass/fail rows, from one scan."""
     return Q.warehouse_quality_report(incidents(spark, tables_dir))
 
 
 def schema_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The incident table's schema as (position, column_name, data_type) rows."""
     return Q.schema_info(spark, incidents(spark, tables_dir))
 
 
@@ -63,4 +71,5 @@ def enforce_constraints(spark: SparkSession, tables_dir: str, quarantine_path: s
 
 
 def location_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place names that differ only in case or surrounding spaces."""
     return Q.location_text_variants(incidents(spark, tables_dir))
