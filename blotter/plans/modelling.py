@@ -33,6 +33,24 @@ def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_input(incidents(spark, tables_dir, row_key=True))
 
 
+ROWS_PER_TRAINING_TASK = 10_000
+
+
+def spread_for_training(df: DataFrame, rows_per_task: int = ROWS_PER_TRAINING_TASK) -> DataFrame:
+    """Training rows spread over the cluster's cores and kept for the fits.
+
+    Training sets here are bounded samples that may sit in a few stored files;
+    every boosting round or tree level is a distributed aggregation, so
+    spreading the rows over up to ``defaultParallelism`` tasks (each keeping
+    at least ``rows_per_task`` rows) lets each round use the cluster. The rows
+    are persisted (recomputed from the stored copy if an executor is lost);
+    callers unpersist them after fitting.
+    """
+    n = df.count()
+    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism, -(-n // rows_per_task)))
+    return df.repartition(parts).persist()
+
+
 def split(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """(train, test) rows of an 80/20 hash split."""
     tagged = S.train_test_split(rows, 0.8, seed)
@@ -107,8 +125,14 @@ class ChainRun:
     folder: str
 
 
-def fit_chain(spark: SparkSession, rows: DataFrame, folder: str) -> ChainRun:
-    """Split, fit the chain on train only, save it, and store train/test features."""
+def fit_chain(spark: SparkSession, rows: DataFrame, folder: str, for_training: bool = False) -> ChainRun:
+    """Split, fit the chain on train only, save it, and store train/test features.
+
+    ``for_training`` spreads and persists the training features for a
+    sequence of single fits (see ``spread_for_training``); release them with
+    ``train.unpersist()``. Cross-validation already fits several settings at
+    once, so the tuning jobs leave the rows as stored.
+    """
     tagged = S.train_test_split(rows, 0.8, 42)
     chain = M.feature_chain().fit(tagged.where("split = 'train'").drop("split"))
     chain.write().overwrite().save(f"{folder}/feature_chain")
@@ -118,6 +142,8 @@ def fit_chain(spark: SparkSession, rows: DataFrame, folder: str) -> ChainRun:
     features.write.mode("overwrite").partitionBy("split").parquet(f"{folder}/features")
     stored = spark.read.parquet(f"{folder}/features")
     train = stored.where("split = 'train'").drop("split")
+    if for_training:
+        train = spread_for_training(train)
     test = stored.where("split = 'test'").drop("split")
     return ChainRun(chain, train, test, folder)
 
@@ -146,14 +172,14 @@ def feature_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.feature_groups(spark, run.chain)
 
 
-def fit_concurrently(estimators: dict, train: DataFrame) -> dict:
+def fit_concurrently(estimators: dict, train: DataFrame, workers: int | None = None) -> dict:
     """Fit independent estimators at the same time from driver threads.
 
     Each fit is a series of small distributed jobs (a boosted model runs
     several per round); running the families side by side keeps the
     cluster's cores busy instead of waiting on one family's job chain.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(estimators))) as pool:
+    with ThreadPoolExecutor(max_workers=workers or max(1, len(estimators))) as pool:
         futures = {name: pool.submit(est.fit, train) for name, est in estimators.items()}
         return {name: f.result() for name, f in futures.items()}
 
@@ -183,7 +209,7 @@ def pilot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.as_arrays(feats.select("id", "features", "arrest_flag"), ["features"])
 
 
-def _pilot_split(spark: SparkSession, tables_dir: str):
+def _pilot_split(spark: SparkSession, tables_dir: str, spread: bool = True):
     feats, fitted = pilot_feature_rows(spark, tables_dir)
     folder = run_dir(spark, "pilot")
     feats.select("id", ROW_KEY, "features", F.col("arrest_flag").cast("double").alias("label")).write.parquet(
@@ -191,7 +217,7 @@ def _pilot_split(spark: SparkSession, tables_dir: str):
     )
     stored = spark.read.parquet(f"{folder}/features")
     train, test = split(stored)
-    return train, test, M.max_categories(fitted)
+    return (spread_for_training(train) if spread else train), test, M.max_categories(fitted)
 
 
 def _pilot_estimator(kind: str, bins: int):
@@ -205,6 +231,7 @@ def _pilot_estimator(kind: str, bins: int):
 def _train_pilot(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     train, test, bins = _pilot_split(spark, tables_dir)
     model = _pilot_estimator(kind, bins).fit(train)
+    train.unpersist()
     return M.scored_rows(model.transform(test))
 
 
@@ -227,12 +254,14 @@ def feature_importance(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     """The 10 most important pilot features of a random forest, by name."""
     train, _, bins = _pilot_split(spark, tables_dir)
     forest = _pilot_estimator("random_forest", bins).fit(train)
+    train.unpersist()
     return M.feature_importance(spark, forest, M.pilot_slot_names(), k)
 
 
 def pilot_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three pilot models compared on held-out rows, ranked by AUC-PR."""
-    train, test, bins = _pilot_split(spark, tables_dir)
+    # The three fits run side by side, so the rows are not spread further.
+    train, test, bins = _pilot_split(spark, tables_dir, spread=False)
     models = fit_concurrently({kind: _pilot_estimator(kind, bins) for kind in E.DEFAULT_MODEL_ORDER}, train)
     scored = None
     for kind in E.DEFAULT_MODEL_ORDER:
@@ -281,7 +310,9 @@ def tune(chain_run: ChainRun, kind: str, grid: dict | None = None) -> TuneRun:
 
 def _tune_job(spark: SparkSession, tables_dir: str, kind: str) -> TuneRun:
     chain_run = fit_chain(spark, _tuning_rows(spark, tables_dir), run_dir(spark, f"tune-{kind.lower()}"))
-    return tune(chain_run, kind)
+    run = tune(chain_run, kind)
+    chain_run.train.unpersist()
+    return run
 
 
 def tune_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,6 +331,7 @@ def grid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=2) as pool:
         futures = {kind: pool.submit(tune, chain_run, kind) for kind in ("RF", "GBT")}
         runs = {kind: f.result().cv for kind, f in futures.items()}
+    chain_run.train.unpersist()
     return M.grid_summary(spark, runs)
 
 
@@ -313,6 +345,7 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _tuning_rows(spark, tables_dir)
     chain_run = fit_chain(spark, rows, run_dir(spark, "predict"))
     unit = scoring_unit(tune(chain_run, "RF"))
+    chain_run.train.unpersist()
     _, test_rows = split(rows)
     return M.scored_rows(unit.transform(test_rows))
 
@@ -322,6 +355,7 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _tuning_rows(spark, tables_dir)
     chain_run = fit_chain(spark, rows, run_dir(spark, "save-load"))
     unit = scoring_unit(tune(chain_run, "RF"))
+    chain_run.train.unpersist()
     path = f"{chain_run.folder}/unit"
     unit.write().overwrite().save(path)
     unit.write().overwrite().save(path)
@@ -358,6 +392,7 @@ def train_arrest_models(spark: SparkSession, rows: DataFrame, folder: str, datab
     with ThreadPoolExecutor(max_workers=2) as pool:
         futures = {kind: pool.submit(tune, chain_run, kind) for kind in ("RF", "GBT")}
         runs = {kind: f.result() for kind, f in futures.items()}
+    chain_run.train.unpersist()
     scored = None
     for kind, run in runs.items():
         s = run.predictions.select(
