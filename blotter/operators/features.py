@@ -280,12 +280,16 @@ def geo_to_ecef_columns(incidents: DataFrame) -> DataFrame:
 
 
 GEO_TO_ECEF_SQL = """
+WITH p AS (
+  SELECT id, radians(latitude) AS phi, radians(longitude) AS lam,
+         latitude IS NOT NULL AND longitude IS NOT NULL AS located
+  FROM incident_records)
 SELECT id,
-       6378137.0 / sqrt(1 - 6.69437999014e-3 * pow(sin(radians(latitude)), 2))
-           * cos(radians(latitude)) * cos(radians(longitude)) AS ecef_x,
-       6378137.0 / sqrt(1 - 6.69437999014e-3 * pow(sin(radians(latitude)), 2))
-           * cos(radians(latitude)) * sin(radians(longitude)) AS ecef_y,
-       6378137.0 / sqrt(1 - 6.69437999014e-3 * pow(sin(radians(latitude)), 2))
-           * (1 - 6.69437999014e-3) * sin(radians(latitude)) AS ecef_z
-FROM incident_records
+       CASE WHEN located THEN 6378137.0 / sqrt(1 - 6.69437999014e-3 * pow(sin(phi), 2)) * cos(phi) * cos(lam) END
+           AS ecef_x,
+       CASE WHEN located THEN 6378137.0 / sqrt(1 - 6.69437999014e-3 * pow(sin(phi), 2)) * cos(phi) * sin(lam) END
+           AS ecef_y,
+       CASE WHEN located THEN 6378137.0 / sqrt(1 - 6.69437999014e-3 * pow(sin(phi), 2)) * (1 - 6.69437999014e-3) * sin(phi) END
+           AS ecef_z
+FROM p
 """
