@@ -29,6 +29,14 @@ def by_size(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+def set_aside(documents: DataFrame, *used: str) -> DataFrame:
+    """Give the columns that an operator does not use neutral names, so that none clashes with its own.
+
+    Columns keep their order: ``toDF(*documents.columns)`` gives the names back.
+    """
+    return documents.toDF(*(c if c in used else f"_other{i}" for i, c in enumerate(documents.columns)))
+
+
 def numbered(rows: DataFrame) -> DataFrame:
     """Store ``rows`` once with a unique row number in column ``_row``.
 

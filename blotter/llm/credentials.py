@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import ROW, numbered
+from blotter.llm.batches import ROW, numbered, set_aside
 from blotter.session import materialize
 
 #: Kinds of reported spans, in their order at equal starts.
@@ -104,7 +104,7 @@ def find_secrets(documents: DataFrame, text: str = "text", keep_text: bool = Tru
     exclusive. NULL and empty texts have no spans. Without ``keep_text`` the
     text is left out of the result and never stored.
     """
-    kept = [F.col(f"`{c}`") for c in documents.columns if keep_text or c != text]
+    kept = [c for c in documents.columns if keep_text or c != text]
     found = numbered(documents.select(*kept, _parts(F.coalesce(F.col(text), F.lit(""))).alias("_parts")))
     linked = materialize(_linked(found.select(ROW, "_parts")))
     spans = F.array_sort(F.concat(F.col("_parts.certain"), F.coalesce("_linked", F.array().cast(_SPANS))))
@@ -138,7 +138,8 @@ def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mask_secrets(documents: DataFrame) -> DataFrame:
     """Replace every secret in column text by a mask. All rows and columns stay."""
-    found = find_secrets(documents)
+    own = set_aside(documents, "text")
+    found = find_secrets(own)
 
     def step(state: Column, s: Column) -> Column:
         clear = F.substring(F.col("text"), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
@@ -153,4 +154,4 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
         lambda s: F.concat(F.array_join(s["out"], ""), F.substring(F.col("text"), s["at"] + 1, F.length(F.col("text")))),
     )
     masked = F.when(F.size("_spans") > 0, rest).otherwise(F.col("text"))
-    return found.withColumn("text", masked).select(*(F.col(f"`{c}`") for c in documents.columns))
+    return found.withColumn("text", masked).select(own.columns).toDF(*documents.columns)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import by_size
+from blotter.llm.batches import by_size, set_aside
 
 UNDETERMINED = "und"
 #: Rows of the hashed feature table.
@@ -257,5 +257,6 @@ def in_known_language(documents: DataFrame) -> DataFrame:
     field = fit(documents)
     if field is None:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    found = documents.withColumn("_found", predict(field, F.col("text")))
-    return found.where(F.col("_found.score") >= LEAST_SCORE).select(*(F.col(f"`{c}`") for c in documents.columns))
+    own = set_aside(documents, "text")
+    found = own.withColumn("_found", predict(field, F.col("text")))
+    return found.where(F.col("_found.score") >= LEAST_SCORE).select(own.columns).toDF(*documents.columns)

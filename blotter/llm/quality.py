@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import by_size
+from blotter.llm.batches import by_size, set_aside
 from blotter.session import materialize
 
 LEAST_WORDS = 10
@@ -171,11 +171,7 @@ def document_quality(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 def of_good_quality(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Keep the documents that pass every rule, with their columns."""
-    names = {c: f"_c{i}" for i, c in enumerate(documents.columns)}
-    found = documents.select(
-        *(F.col(f"`{c}`").alias(n) for c, n in names.items()),
-        F.coalesce(F.col("lang"), F.lit("")).alias("_group_of"),
-        measures(F.col("text"), vocabulary_path(tokenizer_dir)).alias("_found"),
-    )
-    stored = materialize(found.select(*names.values(), "_group_of", "_found.*"))
-    return judge(stored, "_group_of").where("kept").select(*(F.col(n).alias(c) for c, n in names.items()))
+    own = set_aside(documents, "text", "lang")
+    found = own.withColumn("_found", measures(F.col("text"), vocabulary_path(tokenizer_dir)))
+    stored = materialize(found.select(*own.columns, "_found.*"))
+    return judge(stored).where("kept").select(own.columns).toDF(*documents.columns)

@@ -35,15 +35,24 @@ def _propagate(rows: DataFrame, total: int, shards: int) -> DataFrame:
             F.sum("count").alias("members"),
         )
         wishes = rows.drop("members").join(main, "group")
-        moves = wishes.groupBy("shard", "wish").count().collect()  # shards x shards rows at most
-        staying, coming = [0] * shards, [0] * shards
+        # Groups too large to enter a shard whole go row by row into what the others leave free.
+        large = (F.col("members") > room / 4).alias("large")
+        moves = wishes.groupBy("shard", "wish", large).count().collect()  # 2 x shards x shards rows at most
+        free, coming = [room] * shards, {False: [0] * shards, True: [0] * shards}
         for m in moves:
-            (staying if m["shard"] == m["wish"] else coming)[m["wish"]] += m["count"]
-        if not sum(coming):
+            if m["shard"] == m["wish"]:
+                free[m["wish"]] -= m["count"]
+            else:
+                coming[m["large"]][m["wish"]] += m["count"]
+        if not sum(coming[False]) + sum(coming[True]):
             return materialize(wishes.drop("wish"))
-        quota = F.array(*(F.lit(min(1.0, max(0.0, (room - s) / c)) if c else 0.0) for s, c in zip(staying, coming)))
-        # A group enters whole or not at all, unless it is too large for one shard's free room.
-        alone = F.when(F.col("members") > room / 4, F.col(ROW)).otherwise(F.lit(0))
+        shares = {}
+        for kind in (False, True):
+            shares[kind] = [min(1.0, max(0.0, f) / c) if c else 0.0 for f, c in zip(free, coming[kind])]
+            free = [f - c for f, c in zip(free, coming[kind])]
+        small_quota, large_quota = (F.array(*map(F.lit, shares[kind])) for kind in (False, True))
+        quota = F.when(large, large_quota).otherwise(small_quota)
+        alone = F.when(large, F.col(ROW)).otherwise(F.lit(0))
         draw = F.pmod(F.xxhash64("group", alone, F.lit(round_no)), F.lit(1 << 20)) / (1 << 20)
         enters = (F.col("wish") != F.col("shard")) & (draw < F.get(quota, F.col("wish")))
         rows = materialize(wishes.withColumn("shard", F.when(enters, F.col("wish")).otherwise(F.col("shard"))).drop("wish"))

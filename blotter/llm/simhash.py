@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import ROW, numbered
+from blotter.llm.batches import ROW, numbered, set_aside
 from blotter.llm.components import connected_components
 from blotter.session import materialize
 
@@ -71,6 +71,7 @@ def links_in_branches(branch: np.ndarray, prints: np.ndarray, max_bits: int) ->
     Returns the linked fingerprints and their group's first one: at most one
     link for each input row, however dense a group is.
     """
+    prints = prints.view(np.uint64)
     order = np.lexsort((prints, branch))
     branch, prints = branch[order], prints[order]
     first = np.flatnonzero(np.r_[True, branch[1:] != branch[:-1]])
@@ -99,7 +100,7 @@ def links_in_branches(branch: np.ndarray, prints: np.ndarray, max_bits: int) ->
                 root[:] = up
         step += 1
     moved = np.flatnonzero(root != np.arange(len(root)))
-    return prints[moved], prints[root[moved]]
+    return prints[moved].view(np.int64), prints[root[moved]].view(np.int64)
 
 
 def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -178,7 +179,8 @@ def one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     Of repeated rows one stays. A document with an id stays before one without.
     Columns are those of ``documents``.
     """
-    stored = numbered(documents.withColumn("_print", fingerprint_column(F.col("text"), shingle_words)))
+    own = set_aside(documents, "doc_id", "text")
+    stored = numbered(own.withColumn("_print", fingerprint_column(F.col("text"), shingle_words)))
     # Groups are named by row, so that repeated and NULL ids cannot merge two groups.
     rows = near_duplicates(stored.select(F.col(ROW).alias("doc_id"), F.col("_print").alias("print")), max_bits)
     ids = stored.select(ROW, F.col("doc_id").alias("_id"))
@@ -189,4 +191,4 @@ def one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
         .agg(F.min(F.struct(F.isnull("_id").alias("none"), "_id", ROW)).alias("best"))
         .select(F.col(f"best.{ROW}").alias(ROW))
     )
-    return stored.join(kept, ROW, "left_semi").select(*(F.col(f"`{c}`") for c in documents.columns))
+    return stored.join(kept, ROW, "left_semi").select(own.columns).toDF(*documents.columns)
