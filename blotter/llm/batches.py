@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,11 @@ def by_size(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+def runs(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The indexes begin[0], begin[0] + 1, ... (size[0] of them), then those of begin[1], and so on."""
+    return np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)
+
+
 def set_aside(documents: DataFrame, *used: str) -> DataFrame:
     """Give the columns that an operator does not use neutral names, so that none clashes with its own.
 

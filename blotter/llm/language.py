@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import by_size, set_aside
+from blotter.session import materialize
 
 UNDETERMINED = "und"
 #: Rows of the hashed feature table.
@@ -187,7 +188,7 @@ def training_sample(labelled: DataFrame) -> DataFrame:
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    counts = labelled.groupBy("lang").count()
+    counts = materialize(labelled.groupBy("lang").count())  # its known size spares a shuffle of the texts
     start = 1 + F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - WINDOW_CHARS, F.lit(1)))
     return (
         labelled.join(counts, "lang")

@@ -22,29 +22,49 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import ROW, numbered
+from blotter.llm.batches import ROW, by_size, numbered, runs
 from blotter.session import materialize
 
 #: Characters in a chunk of a giant document; shorter documents are one chunk.
 CHUNK_CHARS = 1 << 16
-#: Words remembered by a task.
-REMEMBERED_WORDS = 300_000
+#: Characters of text encoded at a time.
+BATCH_CHARS = 1 << 20
+#: Longer words are segmented one at a time.
+SHORT_WORD = 64
 #: What a character outside the vocabulary costs below the lowest piece score.
 UNKNOWN_PENALTY = 10.0
 _WORD = re.compile(r"\n| *[^ \n]+| +")
 _SPACE_MARK = "▁"
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 @dataclass
 class Vocabulary:
-    """Pieces with ids and scores, a byte piece for every byte, and words segmented so far."""
+    """Pieces with ids and scores, and a byte piece for every byte.
+
+    ``keys`` has the hashes of all beginnings of pieces in order, ``ends`` the
+    piece that ends there (id, or -1) and its score.
+    """
 
     pieces: dict[str, tuple[int, float]]
     byte_ids: list[int]
     texts: dict[int, bytes]
     longest: int
     unknown: float
-    words: dict[str, tuple[array, float]] = field(default_factory=dict)
+    keys: np.ndarray = field(init=False)
+    ends: tuple[np.ndarray, np.ndarray] = field(init=False)
+
+    def __post_init__(self) -> None:
+        known: dict[int, tuple[int, float]] = {}
+        for text, piece in self.pieces.items():
+            key = 0
+            for char in text:
+                key = (key * _FACTOR + ord(char) + 1) % (1 << 64)
+                known.setdefault(key, (-1, -np.inf))
+            known[key] = piece
+        order = sorted(known)
+        self.keys = np.array(order, np.uint64)
+        self.ends = (np.array([known[k][0] for k in order], np.int32), np.array([known[k][1] for k in order]))
 
     @classmethod
     def load(cls, model: bytes) -> Vocabulary:
@@ -67,9 +87,6 @@ class Vocabulary:
 
     def word(self, text: str) -> tuple[array, float]:
         """Ids and score of the best segmentation of one word, ties to longer last pieces."""
-        known = self.words.get(text)
-        if known:
-            return known
         best, back = [0.0], [(0, -1)]
         for end in range(1, len(text) + 1):
             top, step = best[end - 1] + self.unknown, (end - 1, -1)
@@ -84,10 +101,80 @@ class Vocabulary:
             start, piece = back[end]
             ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(text[start:end].encode())]
             end = start
-        if len(self.words) >= REMEMBERED_WORDS:
-            self.words.clear()
-        self.words[text] = found = (array("i", reversed(ids)), best[-1])
-        return found
+        return array("i", reversed(ids)), best[-1]
+
+    def _short_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids and each word's number of ids, as ``word`` gives them, for many words at once."""
+        text = "".join(words)
+        codes = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4").astype(np.uint64) + np.uint64(1)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        begin = np.cumsum(lengths) - lengths
+        left = np.repeat(begin + lengths, lengths) - np.arange(len(codes))
+        piece = np.full((self.longest, len(codes)), -1, np.int32)
+        score = np.full((self.longest, len(codes)), -np.inf)
+        at, key = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        for size in range(self.longest):  # only places where some piece goes on stay
+            on = left[at] > size
+            at = at[on]
+            key = key[on] * np.uint64(_FACTOR) + codes[at + size]
+            found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            on = self.keys[found] == key
+            at, key, found = at[on], key[on], found[on]
+            piece[size, at], score[size, at] = self.ends[0][found], self.ends[1][found]
+        score[0] = np.maximum(score[0], self.unknown)
+        piece[0][score[0] == self.unknown] = -1
+        # Every word has a node before each character and one at its end.
+        order = np.argsort(-lengths, kind="stable")
+        best, step = np.full(len(codes) + len(words), -np.inf), np.zeros(len(codes) + len(words), np.int64)
+        best[begin + np.arange(len(words))] = 0.0
+        for t in range(int(lengths.max(initial=0))):
+            word = order[: np.searchsorted(-lengths[order], -t, "left")]
+            char = begin[word] + t
+            for size in range(self.longest):
+                on = np.flatnonzero(score[size, char] > -np.inf)
+                node = char[on] + word[on]
+                total = best[node] + score[size, char[on]]
+                better = total > best[node + size + 1]
+                best[node[better] + size + 1] = total[better]
+                step[node[better] + size + 1] = size + 1
+        word, end = np.arange(len(words)), begin + lengths
+        starts, owners = [], []
+        while len(word):
+            end = end - step[end + word]
+            starts.append(end)
+            owners.append(word)
+            on = end > begin[word]
+            word, end = word[on], end[on]
+        start, owner = np.concatenate(starts), np.concatenate(owners)
+        sort = np.argsort(start)
+        start, owner = start[sort], owner[sort]
+        size = np.r_[start[1:], len(codes)] - start
+        ids, width = piece[size - 1, start], np.ones(len(start), np.int64)
+        unknown = np.flatnonzero(ids < 0)
+        spelled = [text[i].encode("utf-8", "replace") for i in start[unknown]]
+        width[unknown] = [len(b) for b in spelled]
+        out = np.repeat(ids, width)
+        out[out < 0] = [self.byte_ids[b] for char in spelled for b in char]
+        return out, np.bincount(owner, width, len(words)).astype(np.int64)
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text's best segmentation; each distinct word is segmented once."""
+        split = [_WORD.findall(t) for t in texts]
+        number: dict[str, int] = {}
+        which = np.fromiter((number.setdefault(w, len(number)) for words in split for w in words), np.int64)
+        if not number:
+            return [np.zeros(0, np.int32) for _ in texts]
+        short = [w for w in number if len(w) <= SHORT_WORD]
+        long = [w for w in number if len(w) > SHORT_WORD]
+        ids, sizes = self._short_words(short) if short else (np.zeros(0, np.int32), np.zeros(0, np.int64))
+        others = [np.frombuffer(self.word(w)[0], np.int32) for w in long]
+        ids, sizes = np.concatenate([ids, *others]), np.r_[sizes, [len(x) for x in others]].astype(np.int64)
+        place = np.empty(len(number), np.int64)
+        place[[number[w] for w in short + long]] = np.arange(len(number))
+        which = place[which]
+        out = ids[runs((np.cumsum(sizes) - sizes)[which], sizes[which])]
+        ends = np.r_[0, np.cumsum(sizes[which])][np.cumsum([len(words) for words in split])]
+        return np.split(out, ends[:-1])
 
     def encode(self, text: str) -> tuple[array, float]:
         """Ids and score of the best segmentation of a text."""
@@ -169,7 +256,10 @@ def encode(documents: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS
 
     @F.pandas_udf("array<int>")
     def whole(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.frombuffer(vocabulary().encode(t)[0], np.int32) for t in texts], dtype=object)
+        values, out = texts.tolist(), []
+        for a, b in by_size([len(t) for t in values], BATCH_CHARS):
+            out += vocabulary().encode_all(values[a:b])
+        return pd.Series(out, dtype=object)
 
     small = documents.where(~giant).select("doc_id", F.lit(0).alias("chunk_no"), whole("text").alias("ids"))
 

@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import by_size, set_aside
+from blotter.llm.batches import by_size, runs, set_aside
 from blotter.session import materialize
 
 LEAST_WORDS = 10
@@ -91,8 +91,7 @@ def measure(texts: list[str], model: sentencepiece.SentencePieceProcessor, is_by
     tokens = np.fromiter((t for p in pieces for t in p), np.int64, int(sizes.sum()))
     begin = np.cumsum(sizes) - sizes
     each = sizes[which]
-    place = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
-    used = tokens[np.repeat(begin[which], each) + place]
+    used = tokens[runs(begin[which], each)]
     text_of = np.repeat(np.repeat(np.arange(len(texts)), lengths), each)
     total = np.bincount(text_of, minlength=len(texts))
     pairs, times = np.unique(text_of * len(is_byte) + used, return_counts=True)
@@ -149,6 +148,7 @@ def judge(measured: DataFrame, group: str = "lang") -> DataFrame:
     repeated = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     everything = _bands(measured).first()
     own = _bands(measured, group).where(F.col("members") >= LEAST_DOCUMENTS).withColumnRenamed(group, "_group")
+    own = materialize(own)  # a stored table's size is known, so few bands join without a shuffle of the texts
     judged = measured.join(own, F.col(group).eqNullSafe(F.col("_group")), "left")
     widen = 1 + SHORT_TEXT_ROOM / F.sqrt(F.greatest("n_words", F.lit(1)))
     inside = F.lit(True)
