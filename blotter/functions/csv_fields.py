@@ -73,15 +73,21 @@ def raw_fields(line: Column) -> Column:
     return F.from_csv(line, TEXT_SCHEMA, CSV_OPTIONS)
 
 
+_MONTH_FIRST = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} (?i:AM|PM)$"
+_ISO = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_WHOLE = r"^\s*[+-]?\d+\s*$"
+_NUMBER = r"^\s*(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN)\s*$"
+
+
 def parse_time(text: Column) -> Column:
-    """Either time layout to ``timestamp_ntz``; unreadable text gives NULL."""
+    """Either time layout to ``timestamp_ntz``; any other text gives NULL."""
     month_first = F.from_csv(
         text, "v TIMESTAMP_NTZ", {"timestampNTZFormat": MONTH_FIRST_FORMAT, "mode": "PERMISSIVE"}
     )["v"]
     iso = F.from_csv(
         text, "v TIMESTAMP_NTZ", {"timestampNTZFormat": ISO_FORMAT, "mode": "PERMISSIVE"}
     )["v"]
-    return F.when(text.rlike(r"^\d{4}-"), iso).otherwise(month_first)
+    return F.when(text.rlike(_ISO), iso).when(text.rlike(_MONTH_FIRST), month_first)
 
 
 def parse_boolean(text: Column) -> Column:
@@ -97,7 +103,9 @@ def typed_value(name: str, dtype: T.DataType, text: Column) -> Column:
         return parse_boolean(text)
     if isinstance(dtype, T.StringType):
         return text
-    return text.try_cast(dtype)
+    # A cast alone also takes texts such as "41.8d".
+    pattern = _NUMBER if isinstance(dtype, (T.DoubleType, T.FloatType)) else _WHOLE
+    return F.when(text.rlike(pattern), text.try_cast(dtype))
 
 
 def parse_line(line: Column, reasons) -> Column:

@@ -13,6 +13,7 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 ColumnOrName = Column | str
 
@@ -115,11 +116,13 @@ ROW_KEY = "_row_key"
 
 
 def with_row_key(df, name: str = ROW_KEY):
-    """Add a 64-bit key naming each stored row by its file and position.
+    """Add a 64-bit key made of each row's content and a number among its exact copies.
 
-    Exact copies of a row get different keys, so per-row random draws treat
-    them as separate rows. Works on file scans (Parquet, CSV, JSON).
+    The same rows get the same keys however they are stored, and copies are
+    separate rows for random draws. Numbering the copies takes one shuffle, of
+    the columns that are used later.
     """
-    return df.withColumn(
-        name, F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-    )
+    # Hashing skips NULLs, so which fields are NULL is hashed too.
+    content = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
+    copy = F.row_number().over(Window.partitionBy("_content").orderBy("_content"))
+    return df.withColumn("_content", content).withColumn(name, F.xxhash64("_content", copy)).drop("_content")

@@ -134,11 +134,6 @@ def assembled_names(model: PipelineModel) -> list[str]:
     return names + NUMERIC_FEATURES + CYCLICAL_FEATURES + ECEF_FEATURES
 
 
-def kept_positions(model: PipelineModel) -> list[int]:
-    slicer = next(s for s in model.stages if isinstance(s, VectorSlicer))
-    return list(slicer.getIndices())
-
-
 def as_arrays(df: DataFrame, cols: list[str]) -> DataFrame:
     """ML vectors as arrays of doubles, for plain tables and comparisons."""
     return df.withColumns({c: vector_to_array(F.col(c)) for c in cols})

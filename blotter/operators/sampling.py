@@ -5,7 +5,7 @@ key, a seed and a salt naming the purpose. The same row gets the same draw on
 every run, under any partitioning and after a task retry, and draws for
 different purposes (sampling, splitting, folds, scenarios) are independent.
 
-Rows are keyed by ``_row_key`` (their stored file and position, see
+Rows are keyed by ``_row_key`` (their content and copy number, see
 ``with_row_key``) when present, so exact copies are separate rows; otherwise
 by all their columns.
 """
@@ -42,9 +42,27 @@ def random_rows(df: DataFrame, k: int = 5, seed: int = 42, key: list[str] | None
     return df.withColumn("_draw", d).orderBy("_draw", *keys).limit(k).drop("_draw")
 
 
-def limit_sample(df: DataFrame, n: int = 850_000) -> DataFrame:
-    """Any n rows (all if fewer); which rows is not fixed."""
-    return df.limit(n)
+# Ranges of the hash draw that ``limit_sample`` counts.
+DRAW_RANGES = 4096
+
+
+def limit_sample(df: DataFrame, n: int = 850_000, seed: int = 42, key: list[str] | None = None) -> DataFrame:
+    """Exactly min(n, rows) rows, spread over the whole table and fixed by the seed.
+
+    Counts the rows in each range of the hash draw, keeps whole ranges up to n
+    and ranks rows only inside the range where n is reached.
+    """
+    keys = _key_cols(df, key)
+    part = F.floor(hash_draw(seed, "limit", *keys) * DRAW_RANGES).cast("int")
+    counts = {r["part"]: r["count"] for r in df.groupBy(part.alias("part")).count().collect()}
+    kept = 0
+    for last in range(DRAW_RANGES):
+        size = counts.get(last, 0)
+        if kept + size > n:
+            rest = df.where(part == last).orderBy(hash_draw(seed, "limit", *keys), *keys).limit(n - kept)
+            return df.where(part < last).unionAll(rest)
+        kept += size
+    return df
 
 
 def bernoulli(df: DataFrame, fraction: float, seed: int = 42, salt: str = "sample", key: list[str] | None = None) -> DataFrame:

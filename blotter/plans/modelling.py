@@ -37,18 +37,17 @@ ROWS_PER_TRAINING_TASK = 10_000
 
 
 def spread_for_training(df: DataFrame, rows_per_task: int = ROWS_PER_TRAINING_TASK) -> DataFrame:
-    """Training rows spread over the cluster's cores and kept for the fits.
+    """Training rows dealt to tasks of about ``rows_per_task`` rows and kept for the fits.
 
     Training sets here are bounded samples that may sit in a few stored files;
     every boosting round or tree level is a distributed aggregation, so
-    spreading the rows over up to ``defaultParallelism`` tasks (each keeping
-    at least ``rows_per_task`` rows) lets each round use the cluster. The rows
-    are persisted (recomputed from the stored copy if an executor is lost);
+    spreading the rows lets each round use the cluster. The number of tasks
+    depends on the rows alone: a forest's bootstrap draws differ by task, and
+    the fitted model must not change with the cluster. The rows are persisted (recomputed from the stored copy if an executor is lost);
     callers unpersist them after fitting.
     """
     n = df.count()
-    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism, -(-n // rows_per_task)))
-    return df.repartition(parts).persist()
+    return df.repartition(max(1, -(-n // rows_per_task)), ROW_KEY).persist()
 
 
 def split(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
@@ -198,9 +197,9 @@ def pilot_feature_rows(spark: SparkSession, tables_dir: str):
     fitting and transforming see the same rows."""
     folder = run_dir(spark, "pilot-sample")
     pilot_view(spark, tables_dir).write.parquet(f"{folder}/crimes_sample")
-    rows = M.pilot_rows(spark.read.parquet(f"{folder}/crimes_sample"))
-    fitted = M.pilot_chain().fit(rows)
-    return fitted.transform(rows), fitted
+    sample = spark.read.parquet(f"{folder}/crimes_sample")
+    fitted = M.pilot_chain().fit(sample)  # on all sample rows: incomplete ones are skipped afterwards
+    return fitted.transform(M.pilot_rows(sample)), fitted
 
 
 def pilot_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.functions.expressions import ROW_KEY
 from blotter.operators import sampling as S
 from blotter.operators.features import feature_view, model_input
 from blotter.session import run_dir
@@ -20,7 +21,7 @@ def random_rows(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 42
 def limit_sample(spark: SparkSession, tables_dir: str, n: int = 850_000, table: str = "crimes_sample") -> DataFrame:
     """Store n rows of the analysis view as the pilot table, unless it exists."""
     run = run_dir(spark, "limit-sample")
-    rows = S.limit_sample(feature_view(incidents(spark, tables_dir)), n)
+    rows = S.limit_sample(feature_view(incidents(spark, tables_dir, row_key=True)), n).drop(ROW_KEY)
     stored = catalog.create_table_as(rows, f"{table}_{run.rsplit('-', 1)[-1]}", f"{run}/{table}")
     return stored.select("id", "primary_type", "arrest_flag")
 

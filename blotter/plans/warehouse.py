@@ -63,9 +63,7 @@ def create_table_as(spark: SparkSession, tables_dir: str) -> DataFrame:
     run, database = _run_database(spark, "ctas")
     name = f"{database}.crimes_features"
     view = feature_view(incidents(spark, tables_dir))
-    catalog.create_table_as(view.select("id", "primary_type", "arrest_flag"), name, f"{run}/crimes_features")
-    other = view.where("arrest_flag = 1").select("id", "primary_type", "arrest_flag")
-    return catalog.create_table_as(other, name, f"{run}/crimes_features_other")
+    return catalog.create_table_as(view, name, f"{run}/crimes_features").select("id", "primary_type", "arrest_flag")
 
 
 def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:

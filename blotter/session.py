@@ -73,18 +73,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a shared folder; return it."""
-    base = shared_dir(spark)
-    try:
-        current = spark.sparkContext.getCheckpointDir()
-        if not current:
-            spark.sparkContext.setCheckpointDir(base + "/checkpoints")
-    except Exception:
-        pass
-    return base
-
-
 def materialize(df):
     """Compute ``df`` once, store it in the shared folder, and read it back.
 

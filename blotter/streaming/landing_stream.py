@@ -46,8 +46,8 @@ def refresh_output(spark: SparkSession, out_dir: str, table: str, batch_id: int)
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
 
     if not spark.catalog.tableExists(table):
-        catalog.partitioned_bucketed_table(accepted, table, path=f"{out_dir}/table")
-        return
+        # The first batch, or a new process whose session catalog does not know the table yet.
+        catalog.declare_layout(spark, table, f"{out_dir}/table", accepted.schema)
     current = spark.table(table).select(*INCIDENT_COLUMNS)
     old_rows = current.join(ids, on="id", how="left_semi")
     years = old_rows.select("year").unionByName(accepted.select("year")).distinct()
