@@ -28,7 +28,7 @@ from blotter.session import materialize
 #: Characters in a chunk of a giant document; shorter documents are one chunk.
 CHUNK_CHARS = 1 << 16
 #: Characters of text encoded at a time.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 19
 #: Longer words are segmented one at a time.
 SHORT_WORD = 64
 #: What a character outside the vocabulary costs below the lowest piece score.
@@ -43,7 +43,8 @@ class Vocabulary:
     """Pieces with ids and scores, and a byte piece for every byte.
 
     ``keys`` has the hashes of all beginnings of pieces in order, ``ends`` the
-    piece that ends there (id, or -1) and its score.
+    piece that ends there (id, or -1) and its score, ``buckets`` the place of the
+    first key for each value of the upper 16 bits.
     """
 
     pieces: dict[str, tuple[int, float]]
@@ -53,6 +54,7 @@ class Vocabulary:
     unknown: float
     keys: np.ndarray = field(init=False)
     ends: tuple[np.ndarray, np.ndarray] = field(init=False)
+    buckets: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
         known: dict[int, tuple[int, float]] = {}
@@ -62,8 +64,12 @@ class Vocabulary:
                 key = (key * _FACTOR + ord(char) + 1) % (1 << 64)
                 known.setdefault(key, (-1, -np.inf))
             known[key] = piece
+        # A last multiplication spreads the keys evenly over the buckets.
+        known = {k * _FACTOR % (1 << 64): piece for k, piece in known.items()}
+        known.setdefault((1 << 64) - 1, (-1, -np.inf))  # an end for searches
         order = sorted(known)
         self.keys = np.array(order, np.uint64)
+        self.buckets = np.searchsorted(self.keys, np.arange(1 << 16, dtype=np.uint64) << np.uint64(48))
         self.ends = (np.array([known[k][0] for k in order], np.int32), np.array([known[k][1] for k in order]))
 
     @classmethod
@@ -85,6 +91,15 @@ class Vocabulary:
         scores = [s for _, s in pieces.values() if s > -1e8]  # far lower ones mark pieces only used alone
         return cls(pieces, byte_ids, texts, max(map(len, pieces)), min(scores, default=0.0) - UNKNOWN_PENALTY)
 
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """The place in ``self.keys`` of each key, or of the next larger one."""
+        found = self.buckets[(keys >> np.uint64(48)).astype(np.int64)]
+        todo = np.flatnonzero(self.keys[found] < keys)
+        while len(todo):  # a bucket holds a few keys only
+            found[todo] += 1
+            todo = todo[self.keys[found[todo]] < keys[todo]]
+        return found
+
     def word(self, text: str) -> tuple[array, float]:
         """Ids and score of the best segmentation of one word, ties to longer last pieces."""
         best, back = [0.0], [(0, -1)]
@@ -110,46 +125,48 @@ class Vocabulary:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         begin = np.cumsum(lengths) - lengths
         left = np.repeat(begin + lengths, lengths) - np.arange(len(codes))
-        piece = np.full((self.longest, len(codes)), -1, np.int32)
-        score = np.full((self.longest, len(codes)), -np.inf)
         at, key = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
-        for size in range(self.longest):  # only places where some piece goes on stay
-            on = left[at] > size
+        edges = []  # where a piece may stand: first character, size, id and score
+        for size in range(1, self.longest + 1):  # only places where some piece goes on stay
+            on = left[at] >= size
             at = at[on]
-            key = key[on] * np.uint64(_FACTOR) + codes[at + size]
-            found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            on = self.keys[found] == key
+            key = key[on] * np.uint64(_FACTOR) + codes[at + size - 1]
+            spread = key * np.uint64(_FACTOR)
+            found = self._find(spread)
+            on = self.keys[found] == spread
             at, key, found = at[on], key[on], found[on]
-            piece[size, at], score[size, at] = self.ends[0][found], self.ends[1][found]
-        score[0] = np.maximum(score[0], self.unknown)
-        piece[0][score[0] == self.unknown] = -1
+            whole = self.ends[0][found] >= 0
+            edges.append((at[whole], np.full(whole.sum(), size, np.int8), self.ends[0][found[whole]], self.ends[1][found[whole]]))
+            if size == 1:  # any character may also be spelled in bytes
+                edges.append((np.arange(len(codes)), np.ones(len(codes), np.int8), np.full(len(codes), -1, np.int32), np.full(len(codes), self.unknown)))
+        first, width, piece, score = map(np.concatenate, zip(*edges))
+        word_of = np.repeat(np.arange(len(words)), lengths)
+        place = first - begin[word_of[first]]
+        order = np.argsort(place.astype(np.int16), kind="stable")
+        ends = np.cumsum(np.bincount(place, minlength=1))
         # Every word has a node before each character and one at its end.
-        order = np.argsort(-lengths, kind="stable")
-        best, step = np.full(len(codes) + len(words), -np.inf), np.zeros(len(codes) + len(words), np.int64)
+        node = first + word_of[first]
+        best, chosen = np.full(len(codes) + len(words), -np.inf), np.zeros(len(codes) + len(words), np.int64)
         best[begin + np.arange(len(words))] = 0.0
-        for t in range(int(lengths.max(initial=0))):
-            word = order[: np.searchsorted(-lengths[order], -t, "left")]
-            char = begin[word] + t
-            for size in range(self.longest):
-                on = np.flatnonzero(score[size, char] > -np.inf)
-                node = char[on] + word[on]
-                total = best[node] + score[size, char[on]]
-                better = total > best[node + size + 1]
-                best[node[better] + size + 1] = total[better]
-                step[node[better] + size + 1] = size + 1
+        for start, stop in zip(np.r_[0, ends[:-1]], ends):
+            for part in _single_targets(order[start:stop], piece):
+                total, target = best[node[part]] + score[part], node[part] + width[part]
+                better = total > best[target]
+                best[target[better]], chosen[target[better]] = total[better], part[better]
         word, end = np.arange(len(words)), begin + lengths
-        starts, owners = [], []
+        used, owners = [], []
         while len(word):
-            end = end - step[end + word]
-            starts.append(end)
+            edge = chosen[end + word]
+            used.append(edge)
             owners.append(word)
+            end = first[edge]
             on = end > begin[word]
             word, end = word[on], end[on]
-        start, owner = np.concatenate(starts), np.concatenate(owners)
+        edge, owner = np.concatenate(used), np.concatenate(owners)
+        start = first[edge]
         sort = np.argsort(start)
-        start, owner = start[sort], owner[sort]
-        size = np.r_[start[1:], len(codes)] - start
-        ids, width = piece[size - 1, start], np.ones(len(start), np.int64)
+        start, owner, ids = start[sort], owner[sort], piece[edge[sort]]
+        width = np.ones(len(start), np.int64)
         unknown = np.flatnonzero(ids < 0)
         spelled = [text[i].encode("utf-8", "replace") for i in start[unknown]]
         width[unknown] = [len(b) for b in spelled]
@@ -213,6 +230,12 @@ class Vocabulary:
         return out
 
 
+def _single_targets(edges: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Split edges from one place in their words so that no two of a part end at the same node."""
+    spelled = piece[edges] < 0
+    return edges[spelled], edges[~spelled]
+
+
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The (max, +) product of stacked transfer matrices."""
     return (first[..., :, :, None] + second[..., None, :, :]).max(axis=-2)
@@ -309,5 +332,5 @@ def decode(ids: Column, model_path: str) -> Column:
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode all documents and state for each chunk its length in characters after decoding."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    chunks = encode(spark.read.parquet(f"{tables_dir}/documents.parquet"), path)
+    chunks = materialize(encode(spark.read.parquet(f"{tables_dir}/documents.parquet"), path))
     return chunks.select("doc_id", "chunk_no", F.size("ids").alias("n_pieces"), "ids", F.crc32(decode(F.col("ids"), path)).alias("text_crc32"))
