@@ -14,7 +14,9 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,7 +30,7 @@ from blotter.session import materialize
 #: Characters in a chunk of a giant document; shorter documents are one chunk.
 CHUNK_CHARS = 1 << 16
 #: Characters of text encoded at a time.
-BATCH_CHARS = 1 << 19
+BATCH_CHARS = 1 << 20
 #: Longer words are segmented one at a time.
 SHORT_WORD = 64
 #: What a character outside the vocabulary costs below the lowest piece score.
@@ -177,8 +179,8 @@ class Vocabulary:
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text's best segmentation; each distinct word is segmented once."""
         split = [_WORD.findall(t) for t in texts]
-        number: dict[str, int] = {}
-        which = np.fromiter((number.setdefault(w, len(number)) for words in split for w in words), np.int64)
+        number = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+        which = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
         if not number:
             return [np.zeros(0, np.int32) for _ in texts]
         short = [w for w in number if len(w) <= SHORT_WORD]
@@ -204,7 +206,7 @@ class Vocabulary:
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded, exactly."""
-        return b"".join(self.texts[i] for i in ids).decode("utf-8", "replace")
+        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
 
     def transfers(self, text: str, size: int) -> np.ndarray:
         """Best scores from each state at the start to each at the end of a chunk.
@@ -277,14 +279,17 @@ def encode(documents: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     giant = F.length("text") > chunk_chars
 
-    @F.pandas_udf("array<int>")
-    def whole(texts: pd.Series) -> pd.Series:
-        values, out = texts.tolist(), []
-        for a, b in by_size([len(t) for t in values], BATCH_CHARS):
-            out += vocabulary().encode_all(values[a:b])
-        return pd.Series(out, dtype=object)
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:  # results leave in small parts, so a task never holds a batch of them
+            texts = batch["text"].tolist()
+            for a, b in by_size([len(t) for t in texts], BATCH_CHARS):
+                out = batch.iloc[a:b][["doc_id", "chunk_no"]]
+                yield out.assign(ids=vocabulary().encode_all(texts[a:b]))
 
-    small = documents.where(~giant).select("doc_id", F.lit(0).alias("chunk_no"), whole("text").alias("ids"))
+    def whole(chunks: DataFrame) -> DataFrame:
+        return chunks.select("doc_id", "chunk_no", "text").mapInPandas(encoded, "doc_id long, chunk_no int, ids array<int>")
+
+    small = documents.where(~giant).withColumn("chunk_no", F.lit(0))
 
     reach = vocabulary().longest - 1
     numbers = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / chunk_chars).cast("int"))
@@ -314,8 +319,8 @@ def encode(documents: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS
         .applyInPandas(states, f"{ROW} long, chunk_no int, enter int, leave int")
     )
     span = F.substring("text", F.col("enter") + 1, F.col("size") + F.col("leave") - F.col("enter"))
-    large = chunks.join(materialize(edges), [ROW, "chunk_no"]).select("doc_id", "chunk_no", whole(span).alias("ids"))
-    return small.union(large)
+    large = chunks.join(materialize(edges), [ROW, "chunk_no"]).withColumn("text", span)
+    return whole(small.select("doc_id", "chunk_no", "text").union(large.select("doc_id", "chunk_no", "text")))
 
 
 def decode(ids: Column, model_path: str) -> Column:
@@ -324,7 +329,7 @@ def decode(ids: Column, model_path: str) -> Column:
 
     @F.pandas_udf("string")
     def texts(column: pd.Series) -> pd.Series:
-        return pd.Series([vocabulary().decode(x) for x in column], dtype=object)
+        return pd.Series([vocabulary().decode(x.tolist()) for x in column], dtype=object)
 
     return texts(ids)
 
