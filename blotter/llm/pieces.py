@@ -30,7 +30,7 @@ from blotter.session import materialize
 #: Characters in a chunk of a giant document; shorter documents are one chunk.
 CHUNK_CHARS = 1 << 16
 #: Characters of text encoded at a time.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 19
 #: Longer words are segmented one at a time.
 SHORT_WORD = 64
 #: What a character outside the vocabulary costs below the lowest piece score.
@@ -328,8 +328,10 @@ def decode(ids: Column, model_path: str) -> Column:
     vocabulary = _loader(model_path)
 
     @F.pandas_udf("string")
-    def texts(column: pd.Series) -> pd.Series:
-        return pd.Series([vocabulary().decode(x.tolist()) for x in column], dtype=object)
+    def texts(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for column in columns:  # results leave in small parts
+            for a, b in by_size([len(x) for x in column], BATCH_CHARS // 4):
+                yield pd.Series([vocabulary().decode(x.tolist()) for x in column.iloc[a:b]], dtype=object)
 
     return texts(ids)
 
