@@ -8,7 +8,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-import sentencepiece
 import xxhash
 
 import corpus_pipeline
