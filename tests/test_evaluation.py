@@ -101,19 +101,22 @@ def test_scenario_evaluation_shapes(spark, tables_dir):
             assert abs(r.positives / r.rows - 0.1) < 0.05
 
 
-def test_blocked_curve_equals_single_block(spark, tables_dir):
+def test_areas_do_not_depend_on_the_number_of_blocks(spark, tables_dir):
     """Block boundaries (with tied scores) do not change the areas."""
-    preds = spark.read.parquet(f"{tables_dir}/model_predictions.parquet")
-    counts = E.score_counts(preds)
-    from blotter.operators import evaluation as ev
-
-    one = {r.model: (r.auc_roc, r.auc_pr) for r in ev.curve_areas(counts).collect()}
-    saved = ev.CURVE_BLOCKS
+    counts = E.score_counts(spark.read.parquet(f"{tables_dir}/model_predictions.parquet"))
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    areas = []
     try:
-        ev.CURVE_BLOCKS = 3
-        many = {r.model: (r.auc_roc, r.auc_pr) for r in ev.curve_areas(counts).collect()}
+        for partitions in ("1", "13"):
+            for k, v in (settings | {"spark.sql.shuffle.partitions": partitions}).items():
+                spark.conf.set(k, v)
+            areas.append({r.model: (r.auc_roc, r.auc_pr) for r in E.curve_areas(counts).collect()})
     finally:
-        ev.CURVE_BLOCKS = saved
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    one, many = areas
+    assert one.keys() == many.keys() and one
     for m in one:
         assert math.isclose(one[m][0], many[m][0], rel_tol=1e-12)
         assert math.isclose(one[m][1], many[m][1], rel_tol=1e-12)
