@@ -73,6 +73,23 @@ FEATURE_VIEW_COLUMNS = [c for c in INCIDENT_COLUMNS if c not in ("date", "update
 ]
 
 
+_TIME = "timestampadd(MILLISECOND, date, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+_HOUR = "CAST(pmod(floor(date / 3600000), 24) AS INT)"
+#: What the analysis view adds to the stored columns, as Spark SQL (times are epoch milliseconds).
+FEATURE_VIEW_EXPRESSIONS = {
+    "crime_date": _TIME,
+    "hour_of_day": _HOUR,
+    "day_of_week": f"dayofweek({_TIME})",
+    "month_of_year": f"month({_TIME})",
+    "quarter_of_year": f"quarter({_TIME})",
+    "hour_sin": f"sin(2 * pi() * {_HOUR} / 24)",
+    "hour_cos": f"cos(2 * pi() * {_HOUR} / 24)",
+    "day_sin": f"sin(2 * pi() * dayofweek({_TIME}) / 7)",
+    "day_cos": f"cos(2 * pi() * dayofweek({_TIME}) / 7)",
+    "arrest_flag": "CASE WHEN arrest THEN 1 ELSE 0 END",
+}
+
+
 def feature_view(incidents: DataFrame) -> DataFrame:
     """The 30-column analysis view over located, dated rows.
 
@@ -80,20 +97,9 @@ def feature_view(incidents: DataFrame) -> DataFrame:
     calendar parts, cyclical hour (period 24) and weekday (period 7), and a
     0/1 arrest flag in which NULL counts as 0.
     """
-    t = decoded_time()
-    hour_sin, hour_cos = cyclical(t["hour_of_day"], 24)
-    day_sin, day_cos = cyclical(t["day_of_week"], 7)
-    extra = {
-        **t,
-        "hour_sin": hour_sin,
-        "hour_cos": hour_cos,
-        "day_sin": day_sin,
-        "day_cos": day_cos,
-        "arrest_flag": flag("arrest"),
-    }
     base = [c for c in INCIDENT_COLUMNS if c not in ("date", "updated_on")]
     return complete_rows(incidents).select(
-        *base, *[c.alias(n) for n, c in extra.items()], *_passthrough(incidents)
+        *base, *[F.expr(e).alias(n) for n, e in FEATURE_VIEW_EXPRESSIONS.items()], *_passthrough(incidents)
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators import analysis as A
-from blotter.operators.features import feature_view
+from blotter.operators.features import FEATURE_VIEW_EXPRESSIONS, feature_view
 from blotter.operators.sampling import limit_sample
 from blotter.plans.common import publish
 from blotter.schema import INCIDENT_COLUMNS, WAREHOUSE_SCHEMA
@@ -96,23 +96,7 @@ def text_table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.text_table_overwrite(counts, name)
 
 
-# Spark SQL bodies of the two warehouse views (times are epoch milliseconds).
-FEATURE_VIEW_BODY = """
-SELECT {base},
-       timestampadd(MILLISECOND, date, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS crime_date,
-       CAST(pmod(floor(date / 3600000), 24) AS INT) AS hour_of_day,
-       dayofweek(timestampadd(MILLISECOND, date, TIMESTAMP_NTZ '1970-01-01 00:00:00')) AS day_of_week,
-       month(timestampadd(MILLISECOND, date, TIMESTAMP_NTZ '1970-01-01 00:00:00')) AS month_of_year,
-       quarter(timestampadd(MILLISECOND, date, TIMESTAMP_NTZ '1970-01-01 00:00:00')) AS quarter_of_year,
-       sin(2 * pi() * pmod(floor(date / 3600000), 24) / 24) AS hour_sin,
-       cos(2 * pi() * pmod(floor(date / 3600000), 24) / 24) AS hour_cos,
-       sin(2 * pi() * dayofweek(timestampadd(MILLISECOND, date, TIMESTAMP_NTZ '1970-01-01 00:00:00')) / 7) AS day_sin,
-       cos(2 * pi() * dayofweek(timestampadd(MILLISECOND, date, TIMESTAMP_NTZ '1970-01-01 00:00:00')) / 7) AS day_cos,
-       CASE WHEN arrest THEN 1 ELSE 0 END AS arrest_flag
-FROM {source}
-WHERE date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
-"""
-
+# Spark SQL body of the class balance view.
 CLASS_BALANCE_BODY = """
 SELECT arrest, record_count,
        CAST(round(try_divide(CAST(record_count AS DECIMAL(38,0)) * 100,
@@ -135,9 +119,10 @@ def rebuild_warehouse(spark: SparkSession, incidents_path: str, database: str, l
     crimes = f"{database}.crimes"
     catalog.external_table(spark, crimes, incidents_path, WAREHOUSE_SCHEMA, comment="incident records as stored")
     catalog.partitioned_bucketed_table(spark.table(crimes), f"{database}.crimes_optimized")
-    base = ", ".join(c for c in INCIDENT_COLUMNS if c not in ("date", "updated_on"))
-    spark.sql(f"CREATE OR REPLACE VIEW {q(database + '.crimes_features')} AS "
-              + FEATURE_VIEW_BODY.format(base=base, source=q(crimes)))
+    columns = [c for c in INCIDENT_COLUMNS if c not in ("date", "updated_on")]
+    columns += [f"{e} AS {n}" for n, e in FEATURE_VIEW_EXPRESSIONS.items()]
+    spark.sql(f"CREATE OR REPLACE VIEW {q(database + '.crimes_features')} AS SELECT {', '.join(columns)} "
+              f"FROM {q(crimes)} WHERE date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
     limit_sample(spark.table(f"{database}.crimes_features"), sample_rows).write.format("parquet").saveAsTable(
         f"{database}.crimes_sample"
     )

@@ -122,8 +122,8 @@ def test_rebuilt_feature_view_equals_operator(spark, tables_dir, tmp_path):
     W.rebuild_warehouse(spark, path, "rebuild_test", str(tmp_path / "db"))
     sql_view = spark.table("rebuild_test.crimes_features")
     op_view = feature_view(spark.read.parquet(path))
-    cols = [c for c in op_view.columns if not c.endswith(("_sin", "_cos"))]
-    assert _rows(sql_view, cols) == _rows(op_view, cols)
+    assert sql_view.columns == op_view.columns
+    assert _rows(sql_view) == _rows(op_view)
 
 
 def test_reconcile_and_dataset_info(spark, tables_dir):
