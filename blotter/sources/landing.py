@@ -9,8 +9,9 @@ per-file checks are grouped aggregations by file name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from blotter.functions.csv_fields import (
     N_FIELDS,
@@ -31,6 +32,7 @@ from blotter.schema import (
     SMALLINT_MIN,
     TIME_COLUMNS,
 )
+from blotter.session import materialize
 
 LANDING_NOT_NULL = ("id", "primary_type", "arrest", "domestic")
 LANDING_MAX_LENGTHS = {"case_number": 20}
@@ -207,7 +209,8 @@ def check_year_range(
     with observed ''.
     """
     c = clean_lines(lines)
-    header_pos = (
+    # Stored, so that its size is known and few files join without a shuffle of the lines.
+    header_pos = materialize(
         c.where(F.col("line_no") == 1)
         .select("file_name", F.array_position(F.split("line", ","), "year").alias("_pos"))
         .where(F.col("_pos") > 0)
@@ -262,26 +265,41 @@ def raw_file_verification(lines: DataFrame, minimum: int = 8_500_000) -> DataFra
 
 
 def lines_from_files(files: DataFrame, name_pattern: str = "([^/]*)$") -> DataFrame:
-    """Lines of whole text files as (file_name, line_no, line).
-
-    ``files`` is ``spark.read.text(path, wholetext=True)`` (one row per file,
-    a page of bounded size), so line numbers follow each file's own order
-    however the files are spread over tasks. The line break ending the last
-    line does not start another line. ``name_pattern`` is a regular
-    expression whose first group takes the file name from the file's path.
+    """Lines of text files as (file_name, line_no, line), stored once.
+
+    ``files`` has ``value`` and ``_metadata`` of a text source with line feeds
+    as separators. Large files are read in several splits, so no task holds a
+    whole file. A line's number is its place in its split plus the lines of the
+    file's earlier splits; only these counts, one for each split, are ordered.
+    ``name_pattern`` is a regular expression whose first group takes the file
+    name from the file's path.
     """
-    content = F.col("value")
-    body = F.when(content.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(content)
-    return files.select(
-        F.regexp_extract(F.col("_metadata.file_path"), name_pattern, 1).alias("file_name"),
-        F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"),
-    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    lines = materialize(
+        files.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("at"),  # gapless within a split
+            F.col("value").alias("line"),
+        )
+    )
+    splits = lines.groupBy("path", "split").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    begins = splits.select("path", "split", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    # Stored, so that its size is known and a few splits join without a shuffle of the lines.
+    return lines.join(materialize(begins), ["path", "split"]).select(
+        F.regexp_extract("path", name_pattern, 1).alias("file_name"), (F.col("at") + F.col("shift") + 1).alias("line_no"), "line"
+    )
+
+
+def landed_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Text files under ``folder`` as ``lines_from_files`` takes them, from a batch or stream reader."""
+    source = reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+    return source.load(folder).select("value", "_metadata")
 
 
-def read_landed_files(spark, folder: str, name_pattern: str = "([^/]*)$") -> DataFrame:
+def read_landed_files(spark: SparkSession, folder: str, name_pattern: str = "([^/]*)$") -> DataFrame:
     """Lines of every landed text file under ``folder`` as (file_name, line_no, line)."""
-    files = spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", "true").load(folder)
-    return lines_from_files(files.select("value", "_metadata"), name_pattern)
+    return lines_from_files(landed_text(spark.read, folder), name_pattern)
 
 
 def verify_landed_files(
@@ -292,12 +310,10 @@ def verify_landed_files(
     Returns the five per-file checks as pass/fail rows; the manifest of
     (file_name, bytes, md5) is written as Parquet to ``manifest_path``.
     """
-    from blotter.session import materialize
     from blotter.sources.files import file_manifest
 
     manifest = file_manifest(spark, folder).select(
         F.regexp_extract("path", name_pattern, 1).alias("file_name"), "bytes", "md5"
     )
     manifest.write.mode("overwrite").parquet(manifest_path)
-    # The five checks all read the lines: split the files into lines once.
-    return raw_file_verification(materialize(read_landed_files(spark, folder, name_pattern)), minimum)
+    return raw_file_verification(read_landed_files(spark, folder, name_pattern), minimum)

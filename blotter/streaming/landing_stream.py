@@ -1,6 +1,6 @@
 """Continuous ingest of landed CSV page files with Structured Streaming.
 
-New files in a landing folder are picked up by the file source, whole
+New files in a landing folder are picked up by the file source, some
 files at a time. Each micro-batch parses its lines with the batch load's
 rules and stores the parsed lines under a folder named by the batch id, so
 a batch that is replayed after a failure overwrites its own output instead
@@ -106,14 +106,7 @@ def start_landing_stream(
     ``available_now`` processes what is there and stops (a scheduled run);
     otherwise the stream keeps polling for new files.
     """
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .load(landing_dir)
-        .select("value", "_metadata")
-    )
+    files = L.landed_text(spark.readStream.option("maxFilesPerTrigger", files_per_batch), landing_dir)
     writer = files.writeStream.foreachBatch(process_batch(out_dir, table, name_pattern)).option(
         "checkpointLocation", checkpoint_dir
     )

@@ -146,3 +146,21 @@ def test_file_checks(spark, tables_dir):
         assert checks[(f, "year_range")].observed == f"{min(years)}-{max(years)}"
         ids = [r[0] for r in records]
         assert checks[(f, "duplicate_ids")].observed == str(len(ids) - len(set(ids)))
+
+
+def test_line_numbers_are_exact_over_several_splits(spark, tmp_path):
+    """Small made-up files, the larger one read in many splits."""
+    want = []
+    for name, count in (("long.csv", 5000), ("short.csv", 3), ("open.csv", 2)):
+        lines = [f"{name} {i} é" * (i % 3) + "\r" * (i % 2) for i in range(count)]
+        (tmp_path / name).write_bytes(("\n".join(lines) + "\n" * (name != "open.csv")).encode())
+        want += [(name, i + 1, line) for i, line in enumerate(lines)]
+    (tmp_path / "empty.csv").write_bytes(b"")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        files = L.landed_text(spark.read, str(tmp_path))
+        assert files.select("_metadata.file_path", "_metadata.file_block_start").distinct().count() > 10
+        got = L.read_landed_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, got)) == sorted(want)
