@@ -61,7 +61,7 @@ def test_chain_save_load_and_unseen(spark, tables_dir, tmp_path):
     assert again.transform(unseen).count() == 1
     cyc = [s for s in again.stages if type(s).__name__ == "CyclicalEncoder"]
     assert sorted(s.getPeriod() for s in cyc) == [7.0, 12.0, 24.0]
-    assert run.train.join(run.test, "id", "left_semi").count() <= run.train.count()
+    assert run.train.count() + run.test.count() == rows.count()
 
 
 def test_split_is_fitted_on_train_only(spark, tables_dir, tmp_path):
@@ -109,7 +109,9 @@ def test_pilot_forest_beats_floor_and_importances(spark, tables_dir):
 def test_pilot_features_skip_incomplete_rows(spark, tables_dir):
     feats = P.pilot_features(spark, tables_dir)
     assert feats.where(F.size("features") != 17).count() == 0
-    assert feats.count() <= spark.read.parquet(f"{tables_dir}/incident_records.parquet").count()
+    # Some located rows have no community area, and only few.
+    located = spark.read.parquet(f"{tables_dir}/incident_records.parquet").where("latitude IS NOT NULL AND date IS NOT NULL").count()
+    assert 0.8 * located < feats.count() < located
 
 
 def test_unit_save_load_scores_identically(spark, tables_dir, tmp_path):
