@@ -263,6 +263,35 @@ def arrest_rate_by_type(incidents: DataFrame) -> DataFrame:
 ARREST_RATE_BY_TYPE_SQL = _rate_sql("primary_type", "true")
 
 
+def arrest_rate_by_hour_and_type(incidents: DataFrame) -> DataFrame:
+    """Incidents, arrests and arrest rate per hour of day within each offence category.
+
+    ``type_crimes`` is the category's number of dated rows over all hours; its
+    window runs over the grouped rows, at most 24 for each category.
+    """
+    counts = (
+        incidents.where(F.col("date").isNotNull())
+        .groupBy("primary_type", hour_of_day("date").alias("hour_of_day"))
+        .agg(F.count(F.lit(1)).alias("total_crimes"), count_true("arrest").alias("arrests"))
+    )
+    return counts.select(
+        "*",
+        rate("arrests", "total_crimes").alias("arrest_rate"),
+        F.sum("total_crimes").over(Window.partitionBy("primary_type")).alias("type_crimes"),
+    )
+
+
+ARREST_RATE_BY_HOUR_AND_TYPE_SQL = """
+WITH c AS (
+  SELECT primary_type, hour(epoch_ms(date))::INTEGER AS hour_of_day, count(*)::BIGINT AS total_crimes,
+         (count(*) FILTER (WHERE arrest))::BIGINT AS arrests
+  FROM incident_records WHERE date IS NOT NULL GROUP BY ALL)
+SELECT *, ((20000 * arrests + total_crimes) // (2 * total_crimes))::DOUBLE / 100 AS arrest_rate,
+       (sum(total_crimes) OVER (PARTITION BY primary_type))::BIGINT AS type_crimes
+FROM c
+"""
+
+
 def incidents_by_beat_year(incidents: DataFrame) -> DataFrame:
     """Yearly incident volume per police beat; NULL beats and years are groups too."""
     return incidents.groupBy("beat", "year").agg(F.count(F.lit(1)).alias("incidents"))

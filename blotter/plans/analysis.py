@@ -79,6 +79,11 @@ def arrest_rate_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.arrest_rate_by_type(incidents(spark, tables_dir))
 
 
+def arrest_rate_by_hour_and_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents, arrests and arrest rate per hour of day within each offence category."""
+    return A.arrest_rate_by_hour_and_type(incidents(spark, tables_dir))
+
+
 def incidents_by_beat_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly incident volume per police beat."""
     return A.incidents_by_beat_year(incidents(spark, tables_dir))

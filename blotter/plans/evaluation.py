@@ -35,6 +35,11 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.confusion_matrix(predictions(spark, tables_dir))
 
 
+def decision_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's cheapest decision threshold when a missed arrest costs three false alarms."""
+    return E.decision_threshold(predictions(spark, tables_dir))
+
+
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the models, write the comparison as headed CSV and publish it."""
     run = run_dir(spark, "model-comparison")

@@ -18,6 +18,7 @@ CASES = [
     ("class_balance", A.CLASS_BALANCE_SQL),
     ("latest_years", A.LATEST_YEARS_SQL),
     ("arrest_rate_by_type", A.ARREST_RATE_BY_TYPE_SQL),
+    ("arrest_rate_by_hour_and_type", A.ARREST_RATE_BY_HOUR_AND_TYPE_SQL),
     ("incidents_by_beat_year", A.INCIDENTS_BY_BEAT_YEAR_SQL),
     ("update_lag_by_year", A.UPDATE_LAG_BY_YEAR_SQL),
 ]

@@ -12,6 +12,7 @@ CASES = [
     ("accuracy_f1", E.ACCURACY_F1_SQL),
     ("confusion_matrix", E.CONFUSION_MATRIX_SQL),
     ("model_comparison", E.MODEL_COMPARISON_SQL),
+    ("decision_threshold", E.DECISION_THRESHOLD_SQL),
 ]
 
 
@@ -37,6 +38,14 @@ def test_hand_sized_curves(spark):
     assert math.isclose(row.auc_pr, 0.541667, abs_tol=1e-6)
 
 
+def test_cheapest_threshold(spark):
+    row = E.decision_threshold(_scored(spark, [(0.9, 1), (0.6, 0), (0.4, 1), (0.2, 0)])).collect()[0]
+    assert (row.threshold, row.cost, row.default_cost) == (0.4, 1.0, 4.0)
+    assert (row.true_positives, row.false_positives, row.false_negatives, row.true_negatives) == (2, 1, 0, 1)
+    none = E.decision_threshold(_scored(spark, [(0.9, 0), (0.2, 0)])).collect()[0]
+    assert (none.threshold, none.cost, none.precision, none.recall) == (None, 0.0, None, None)
+
+
 def test_curves_match_mllib_exact_evaluator(spark, tables_dir):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.sql import functions as F
