@@ -161,25 +161,38 @@ def _check(file_name: Column, name: str, observed: Column, expected: str, passed
     ]
 
 
+def _data_rows(lines: DataFrame) -> DataFrame:
+    """Data rows per file: lines after the first that are not empty.
+
+    Repeated header lines count as rows, as a line counter would.
+    """
+    counted = F.when((F.col("line_no") > 1) & ~F.col("is_empty"), F.lit(1))
+    return clean_lines(lines).groupBy("file_name").agg(F.count(counted).alias("rows"))
+
+
 def check_row_count(lines: DataFrame, minimum: int = 8_500_000, expected_files: list[str] | None = None) -> DataFrame:
-    """Data rows per file (lines after the first that are not empty) against a minimum.
+    """Does each file exist, and has the whole download enough data rows?
 
-    Repeated header lines count as rows, as a line counter would. Named files
-    that are absent give observed 'missing' and fail.
+    One ``file_exists`` row per file with its data rows; named files that are
+    absent give observed 'missing' and fail. One ``row_count`` row with an empty
+    file name compares the sum over all files with ``minimum``, so the verdict
+    doesn't depend on how the download was cut into pages.
     """
-    c = clean_lines(lines)
-    counts = c.groupBy("file_name").agg(
-        F.count(F.when((F.col("line_no") > 1) & ~F.col("is_empty"), F.lit(1))).alias("rows")
-    )
-    out = counts.select(*_check(F.col("file_name"), "row_count", F.col("rows"), str(minimum), F.col("rows") >= minimum))
+    counts = _data_rows(lines)
+    out = counts.select(*_check(F.col("file_name"), "file_exists", F.col("rows"), "", F.lit(True)))
     if expected_files:
-        spark = lines.sparkSession
-        named = spark.createDataFrame([(f,) for f in expected_files], "file_name string")
-        missing = named.join(counts, on="file_name", how="left_anti").select(
-            *_check(F.col("file_name"), "row_count", F.lit("missing"), str(minimum), F.lit(False))
-        )
-        out = out.unionByName(missing)
-    return out
+        named = lines.sparkSession.createDataFrame([(f,) for f in expected_files], "file_name string")
+        missing = named.join(counts, on="file_name", how="left_anti")
+        out = out.unionByName(missing.select(*_check(F.col("file_name"), "file_exists", F.lit("missing"), "", F.lit(False))))
+    total = counts.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
+    return out.unionByName(total.select(*_check(F.lit(""), "row_count", F.col("rows"), str(minimum), F.col("rows") >= minimum)))
+
+
+def check_file_row_count(lines: DataFrame, minimum: int = 8_500_000) -> DataFrame:
+    """Data rows of each file against a minimum for a single file."""
+    return _data_rows(lines).select(
+        *_check(F.col("file_name"), "row_count", F.col("rows"), str(minimum), F.col("rows") >= minimum)
+    )
 
 
 def check_header(lines: DataFrame, expected: int = N_FIELDS) -> DataFrame:
@@ -252,7 +265,7 @@ def check_duplicate_ids_per_file(lines: DataFrame) -> DataFrame:
 def raw_file_verification(lines: DataFrame, minimum: int = 8_500_000) -> DataFrame:
     """All five per-file checks as one table of pass/fail rows."""
     parts = [
-        check_row_count(lines, minimum),
+        check_file_row_count(lines, minimum),
         check_header(lines),
         check_empty_target(lines),
         check_year_range(lines),

@@ -148,6 +148,19 @@ def test_file_checks(spark, tables_dir):
         assert checks[(f, "duplicate_ids")].observed == str(len(ids) - len(set(ids)))
 
 
+def test_row_count_covers_the_whole_download(spark):
+    lines = [("a.csv", 1, "id"), ("a.csv", 2, "1"), ("a.csv", 3, "\r"), ("b.csv", 1, "id"), ("b.csv", 2, "2"), ("b.csv", 3, "id")]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    got = sorted(tuple(r) for r in L.check_row_count(df, 3, ["a.csv", "c.csv"]).collect())
+    assert got == [
+        ("", "row_count", "3", "3", True),
+        ("a.csv", "file_exists", "1", "", True),
+        ("b.csv", "file_exists", "2", "", True),
+        ("c.csv", "file_exists", "missing", "", False),
+    ]
+    assert not L.check_row_count(df, 4).where("check = 'row_count'").first().passed
+
+
 def test_line_numbers_are_exact_over_several_splits(spark, tmp_path):
     """Small made-up files, the larger one read in many splits."""
     want = []
