@@ -24,6 +24,8 @@ NEAREST = 5
 #: Vectors for each list, and the bound on the number of lists, whose centroids every task holds.
 LIST_VECTORS = 500
 MOST_LISTS = 8192
+#: Average rows of a list that one task compares; once lists are longer, each is cut into parts.
+PART_ROWS = 5_000
 #: Vectors sampled for each list to place the centroids: 32 x 8192 vectors at most.
 SAMPLED_FOR_LIST = 32
 #: Distance ratios (squared) to the nearest centroid, for listing a vector and for scanning a list.
@@ -109,6 +111,12 @@ def _near_lists(vectors: DataFrame, centroids: Centroids, ratio: float) -> DataF
     return vectors.withColumn("list", F.explode(lists("vector")))
 
 
+def _dealt(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
+    """Deal each list's rows over ``parts`` parts, and repeat them for each part of the other side."""
+    each = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
+    return rows.withColumn(own, F.pmod(F.xxhash64(ROW), F.lit(parts)).cast("int")).withColumn(other, each)
+
+
 def _scan(queries: pd.DataFrame, listed: pd.DataFrame, keep: int) -> pd.DataFrame:
     """The ``keep`` nearest listed vectors of each query, by exact cosine."""
     if queries.empty or listed.empty:
@@ -171,9 +179,12 @@ def nearest(vectors: DataFrame, queries: str, nearest_count: int = NEAREST) -> D
     asked = rows.where(queries).select("vec_id", F.col(ROW).alias("asked"), "vector").join(distinct.select("vector", ROW), "vector")
     asked = materialize(asked)
     wanted = asked.select(ROW, "vector").dropDuplicates([ROW])
-    listed = _near_lists(distinct, centroids, LISTED_WITHIN).groupBy("list")
-    scanned = _near_lists(wanted, centroids, SCANNED_WITHIN).groupBy("list")
-    found = scanned.cogroup(listed).applyInPandas(
+    # Every query part meets every vector part of a list, so a task's memory is bounded and no pair is lost.
+    parts, batches = (n // (lists * PART_ROWS) + 1 for n in (count, wanted.count()))
+    listed = _dealt(_near_lists(distinct, centroids, LISTED_WITHIN), "part", parts, "batch", batches)
+    scanned = _dealt(_near_lists(wanted, centroids, SCANNED_WITHIN), "batch", batches, "part", parts)
+    task = ("list", "part", "batch")
+    found = scanned.groupBy(*task).cogroup(listed.groupBy(*task)).applyInPandas(
         lambda q, v: _scan(q, v, nearest_count + 1), "query long, row long, score double, ids array<long>"
     )
     found = found.dropDuplicates(["query", "row"])
