@@ -62,11 +62,15 @@ def _located(text: Column, pattern: str, kind: int, least_value: int = 0) -> Col
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
+def _certain(text: Column) -> Column:
+    """Spans that are reported wherever they stand."""
+    return F.concat(_located(text, ASSIGNMENT, 0, LEAST_VALUE), _located(text, ACCESS_KEY, 1), _located(text, HEXADECIMAL, 2))
+
+
 def _parts(text: Column) -> Column:
     """The spans found in a text: certain ones, and the parts that need each other."""
-    certain = (_located(text, ASSIGNMENT, 0, LEAST_VALUE), _located(text, ACCESS_KEY, 1), _located(text, HEXADECIMAL, 2))
     return F.struct(
-        F.concat(*certain).alias("certain"),
+        _certain(text).alias("certain"),
         _located(text, WEAK_SECRET, 3).alias("weak"),
         _located(text, IDENTIFIER, 3).alias("identifiers"),
         _located(text, ENDPOINT, 3).alias("endpoints"),
@@ -137,9 +141,15 @@ def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mask_secrets(documents: DataFrame) -> DataFrame:
-    """Replace every secret in column text by a mask. All rows and columns stay."""
+    """Replace every secret in column text by a mask. All rows and columns stay.
+
+    Only texts with a weak candidate need the join with its other parts, and so
+    a stored copy; the others are masked as they are read.
+    """
     own = set_aside(documents, "text")
-    found = find_secrets(own)
+    weak = F.coalesce(F.col("text").rlike(WEAK_SECRET), F.lit(False))
+    plain = own.where(~weak).withColumn("_spans", F.array_sort(_certain(F.coalesce("text", F.lit("")))))
+    found = plain.unionByName(find_secrets(own.where(weak)))
 
     def step(state: Column, s: Column) -> Column:
         clear = F.substring(F.col("text"), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
