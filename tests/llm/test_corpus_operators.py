@@ -11,7 +11,8 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from blotter.llm import components, neighbours, packing, pieces, sharding, simhash, warc
+from blotter.llm import neighbours, packing, pieces, sharding, simhash, warc
+from blotter.operators import components
 
 SCHEMA = "doc_id long, text string, lang string, _row int"
 BASE = "the quick brown fox jumps over the lazy dog while seven wise owls watch from an old oak tree by a quiet river bank at dusk"
