@@ -1,10 +1,10 @@
 """Approximate nearest neighbours with balanced posting lists.
 
 Vectors are listed under the centroids of evenly filled clusters. A vector near
-a boundary is listed under every centroid almost as close as its nearest, so a
-query needs few lists. Centroids are searched through a graph that links each
-to its neighbours, held in memory by every task; a query scans the lists whose
-centroid's distance is within a ratio of the nearest one's. Scores are exact.
+a boundary is listed under every centroid almost as close as its nearest. Every
+task holds the centroids in memory and compares all of them; a query scans every
+list whose centroid's distance is within a ratio of the nearest one's, however
+many those are. Scores are exact.
 """
 
 from __future__ import annotations
@@ -31,11 +31,6 @@ SAMPLED_FOR_LIST = 32
 #: Distance ratios (squared) to the nearest centroid, for listing a vector and for scanning a list.
 LISTED_WITHIN = 1.05
 SCANNED_WITHIN = 1.35
-#: Links of a centroid, and centroids kept while walking the graph.
-LINKS = 16
-WALK_WIDTH = 48
-#: Of those kept, the nearest whose links are followed.
-FOLLOWED = 8
 
 
 def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -45,10 +40,9 @@ def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Centroids:
-    """Cluster centres and, for each, its nearest other centres."""
+    """Cluster centres."""
 
     points: np.ndarray
-    links: np.ndarray
 
     @classmethod
     def place(cls, sample: np.ndarray, lists: int, seed: int = 3) -> Centroids:
@@ -66,33 +60,12 @@ class Centroids:
                 a, b = part[nearer].mean(0), part[~nearer].mean(0)
             order = np.argsort(part @ (a - b), kind="stable")
             parts += [part[order[: len(part) // 2]], part[order[len(part) // 2 :]]]
-        points = np.stack([p.mean(0) for p in parts]).astype(np.float32)
-        links = [
-            np.argsort(_squared(points[i : i + 512], points), axis=1)[:, : LINKS + 1] for i in range(0, len(points), 512)
-        ]
-        return cls(points, np.concatenate(links))
+        return cls(np.stack([p.mean(0) for p in parts]).astype(np.float32))
 
     def near(self, vectors: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (vector, centroid) within ``ratio`` of the vector's smallest squared distance.
-
-        Walks the graph from evenly spread centroids towards nearer ones until
-        no vector finds a better one.
-        """
-        width = min(WALK_WIDTH, len(self.points))
-        entry = np.linspace(0, len(self.points) - 1, width).astype(np.int64)
-        held = np.tile(entry, (len(vectors), 1))
-        while True:
-            seen = np.sort(np.concatenate([held, self.links[held[:, :FOLLOWED]].reshape(len(vectors), -1)], axis=1))
-            distance = ((self.points[seen] - vectors[:, None]) ** 2).sum(-1)
-            distance[:, 1:][seen[:, 1:] == seen[:, :-1]] = np.inf
-            best = np.argsort(distance, axis=1, kind="stable")[:, :width]
-            better = np.take_along_axis(seen, best, 1)
-            if np.array_equal(better, held):
-                break
-            held = better
-        distance = np.take_along_axis(distance, best, 1)
-        rows, places = np.nonzero(distance <= ratio * distance[:, :1] + 1e-9)
-        return rows, held[rows, places]
+        """All pairs (vector, centroid) within ``ratio`` of the vector's smallest squared distance."""
+        distance = np.maximum(_squared(vectors, self.points), 0)  # rounding can leave a little below zero
+        return np.nonzero(distance <= ratio * distance.min(axis=1, keepdims=True) + 1e-6)
 
 
 def _near_lists(vectors: DataFrame, centroids: Centroids, ratio: float) -> DataFrame:

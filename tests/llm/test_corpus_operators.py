@@ -184,6 +184,22 @@ def test_neighbours_reach_the_required_recall(spark):
     assert found[150] == [100, 101, 102, 103, 104] and found[100] == [101, 102, 103, 104, 105]
 
 
+@pytest.mark.parametrize("count", [50_000, 200_000, 800_000])
+def test_neighbours_stay_in_reach_as_lists_grow_in_number(count):
+    rng = np.random.default_rng(5)
+    points = rng.standard_normal((count, 64), dtype=np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    lists = count // neighbours.LIST_VECTORS + 1
+    centroids = neighbours.Centroids.place(points[: neighbours.SAMPLED_FOR_LIST * lists].astype(np.float64), lists)
+    scores = points[-100:] @ points.T
+    scores[np.arange(100), np.arange(count - 100, count)] = -2
+    nearest = np.argpartition(-scores, 5, axis=1)[:, :5].ravel()
+    scanned, listed = np.zeros((100, lists), bool), np.zeros((500, lists), bool)
+    scanned[centroids.near(points[-100:], neighbours.SCANNED_WITHIN)] = True
+    listed[centroids.near(points[nearest], neighbours.LISTED_WITHIN)] = True
+    assert (listed & np.repeat(scanned, 5, axis=0)).any(axis=1).mean() >= 0.9
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     bodies = [None, "", "a", "a", "é" * 5000, "é" * 5000, "WARC/1.1\r\nWARC-Type: response\r\n\r\nx", "\r\n\r\n", "line\n" * 3000]
     pages = [(i, None if i == 2 else f"http://x.example/{i}\r\n", b) for i, b in enumerate(bodies)]
