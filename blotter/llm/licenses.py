@@ -1,8 +1,9 @@
 """Licence detection with a positional index of rare words.
 
 For each licence the index holds the positions of the telling words of its
-notice. A text's rarest licence words (by document frequency in the corpus) are
-looked up; a notice is found where several of its words stand at the same
+notice. Each notice's rarest words (by document frequency in the corpus) are
+looked up in a text, as many as it takes for one to be in place wherever enough
+of the notice is; a notice is found where enough of its words stand at the same
 relative positions as in the index, and is reported if its mandatory phrases
 stand in the text. Everything runs inside Spark's own expressions, row by row,
 without a shuffle of texts.
@@ -11,6 +12,7 @@ without a shuffle of texts.
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,8 +40,7 @@ NOTICES = (
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
 #: Words too common in any English text to tell licences apart.
 COMMON = frozenset("a and any are by for free in into is of or the this to under use with without 0 2 3 4 v".split())
-#: How many of a text's rarest licence words are looked up, and the share of a notice's words that must be in place.
-RAREST_WORDS = 12
+#: The share of a notice's words that must be in place.
 IN_PLACE = 0.75
 
 _WORD = r"0-9A-Za-z\x{80}-\x{10FFFF}"
@@ -82,29 +83,34 @@ def _starts(words: Column, phrase: str) -> Column:
     return F.filter(places, lambda i: i.isNotNull())
 
 
-def _notice_share(words: Column, rare: Column, notice: str, rarity: dict[str, float]) -> Column:
-    """The largest share of a notice's indexed words that stand at their relative positions."""
+def _notice_share(words: Column, notice: str, rarity: dict[str, float]) -> Column:
+    """The largest share of a notice's indexed words that stand at their relative positions, 0 below ``IN_PLACE``.
+
+    The text may end within the notice.
+    """
     posting = [(w, k) for k, w in enumerate(notice.split()) if w not in COMMON]
     by_rarity = sorted(posting, key=lambda p: (-rarity[p[0]], p))
-    # The rarest word that the text shares with the notice is where alignment starts.
-    anchor = F.coalesce(
-        *(F.when(F.array_contains(rare, w), F.struct(F.lit(w).alias("word"), F.lit(k).alias("at"))) for w, k in by_rarity)
-    )
+    # With enough words in place, at most this many less one are missing, so one of the rarest is in place.
+    anchors = by_rarity[: len(posting) - ceil(IN_PLACE * len(posting)) + 1]
+
+    def begins(word: str, at: int) -> Column:
+        return F.filter(F.transform(_starts(words, word), lambda i: i - at), lambda begin: begin >= 0)
 
-    def share(i: Column) -> Column:
-        return sum((F.when(F.get(words, i - anchor["at"] + k) == w, 1.0).otherwise(0.0) for w, k in posting), F.lit(0.0))
+    def share(begin: Column) -> Column:
+        in_place = (F.when(F.get(words, begin + k) == w, 1.0).otherwise(0.0) for w, k in posting)
+        return sum(in_place, F.lit(0.0)) / len(posting)
 
-    places = F.transform(words, lambda w, i: F.when((w == anchor["word"]) & (i >= anchor["at"]), share(i)))
-    return F.coalesce(F.array_max(places) / len(posting), F.lit(0.0))
+    best = F.coalesce(F.array_max(F.transform(F.concat(*(begins(w, k) for w, k in anchors)), share)), F.lit(0.0))
+    return F.when(best >= IN_PLACE, best).otherwise(0.0)
 
 
-def _notices(words: Column, rare: Column, rarity: dict[str, float]) -> Column:
+def _notices(words: Column, rarity: dict[str, float]) -> Column:
     """Labels and shares of the notices found in a text's words."""
     joined = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
     found = []
     for label, notice, phrases in NOTICES:
         verified = reduce(and_, (joined.contains(f" {p} ") for p in phrases))
-        share = F.when(verified, _notice_share(words, rare, notice, rarity)).otherwise(0.0)
+        share = F.when(verified, _notice_share(words, notice, rarity)).otherwise(0.0)
         found.append(F.struct(F.lit(label).alias("label"), share.alias("share")))
     return F.filter(F.array(*found), lambda n: n["share"] >= IN_PLACE)
 
@@ -116,20 +122,16 @@ def scan(text: Column, rarity: dict[str, float]) -> Column:
     for a NULL text.
     """
     words = F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(f"[{_WORD}]+"), F.lit(0))
-    weight = F.create_map(*(F.lit(x) for pair in rarity.items() for x in pair))
-    present = F.array_distinct(F.transform(_licence_words(text), F.lower))
-    ranked = F.array_sort(F.transform(present, lambda w: F.struct((-weight[w]).alias("order"), w.alias("word"))))
-    rarest = F.slice(ranked, 1, RAREST_WORDS)["word"]
 
     def of(bound: Column) -> Column:
         phrases = (F.struct(F.lit(x).alias("label"), _starts(bound["words"], p).alias("starts")) for x, p in PHRASES)
         return F.struct(
             F.filter(F.array(*phrases), lambda p: F.size(p["starts"]) > 0).alias("phrases"),
-            _notices(bound["words"], bound["rare"], rarity).alias("notices"),
+            _notices(bound["words"], rarity).alias("notices"),
         )
 
     # The one-element array binds the words once for all expressions that read them.
-    found = F.transform(F.array(F.struct(words.alias("words"), rarest.alias("rare"))), of)[0]
+    found = F.transform(F.array(F.struct(words.alias("words"))), of)[0]
     return F.when(text.rlike(_ANY_WORD), found)
 
 
