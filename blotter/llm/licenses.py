@@ -86,7 +86,7 @@ def _starts(words: Column, phrase: str) -> Column:
 def _notice_share(words: Column, notice: str, rarity: dict[str, float]) -> Column:
     """The largest share of a notice's indexed words that stand at their relative positions, 0 below ``IN_PLACE``.
 
-    The text may end within the notice.
+    The text may begin or end within the notice.
     """
     posting = [(w, k) for k, w in enumerate(notice.split()) if w not in COMMON]
     by_rarity = sorted(posting, key=lambda p: (-rarity[p[0]], p))
@@ -94,7 +94,7 @@ def _notice_share(words: Column, notice: str, rarity: dict[str, float]) -> Colum
     anchors = by_rarity[: len(posting) - ceil(IN_PLACE * len(posting)) + 1]
 
     def begins(word: str, at: int) -> Column:
-        return F.filter(F.transform(_starts(words, word), lambda i: i - at), lambda begin: begin >= 0)
+        return F.transform(_starts(words, word), lambda i: i - at)
 
     def share(begin: Column) -> Column:
         in_place = (F.when(F.get(words, begin + k) == w, 1.0).otherwise(0.0) for w, k in posting)
