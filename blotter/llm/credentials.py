@@ -3,7 +3,8 @@
 Labelled secrets, access key ids and long hexadecimal strings are reported
 wherever they stand. A long random-looking string alone proves little, so it is
 a weak candidate: an interval join reports it only where the other parts of a
-credential, an account identifier and an endpoint, stand in the same scope.
+credential, an account identifier and an endpoint, stand in the same scope. The
+lines of a wrapped key are one candidate, so a long key keeps its parts in scope.
 Everything runs in Spark's own expressions and joins.
 """
 
@@ -22,14 +23,19 @@ ASSIGNMENT = rf"(?:(?i:password|passwd|secret|token|api_?key)){_VALUE}([A-Za-z0-
 LEAST_VALUE = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"[0-9a-f]{24,}"
-#: A string of 32 or more characters with a digit, a small and a capital letter.
+#: A line end, as such or escaped.
+_BREAK = r"(?:\\[nr]|[\r\n\x20\t])+"
+#: A string of 32 or more characters with a digit, a small and a capital letter, and a wrapped key's shorter last line.
 WEAK_SECRET = (
     r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[a-z])(?=[A-Za-z0-9+/]*[A-Z])[A-Za-z0-9+/]{32,}"
+    rf"(?:{_BREAK}[A-Za-z0-9+/]{{1,76}}={{0,2}}(?={_BREAK}-----END))?"
 )
 IDENTIFIER = rf"(?<![A-Za-z])(?i:user(?:name)?|login|account|client_?id|key_?id){_VALUE}[A-Za-z0-9_.@+-]{{3,}}"
 ENDPOINT = r"(?<![A-Za-z])(?:https?|ftp|s3|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://[^\x00-\x20\"'<>]+"
-#: Code points between the starts of parts that belong to one scope.
+#: Code points between the nearest edges of parts that belong to one scope.
 SCOPE = 400
+#: Code points between weak candidates that are lines of one: a line end, quotes, indentation.
+LINE_GAP = 16
 MASK = "[secret]"
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -77,28 +83,51 @@ def _parts(text: Column) -> Column:
     )
 
 
+def _blocks(weak: Column) -> Column:
+    """Join neighbouring weak candidates: start, end and the candidates of each block, in order."""
+
+    def begins(span: Column, i: Column) -> Column:
+        return (i == 0) | (span["start"] - F.get(weak, i - 1)["end"] > LINE_GAP)
+
+    firsts = F.filter(F.transform(weak, lambda s, i: F.when(begins(s, i), i)), lambda i: i.isNotNull())
+
+    def blocks(firsts: Column) -> Column:
+        def block(first: Column, n: Column) -> Column:
+            spans = F.slice(weak, first + 1, F.coalesce(F.get(firsts, n + 1), F.size(weak)) - first)
+            return F.struct(spans[0]["start"].alias("start"), F.element_at(spans, -1)["end"].alias("end"), spans.alias("spans"))
+
+        return F.transform(firsts, block)
+
+    # The one-element array binds the places once for all blocks.
+    return F.transform(F.array(firsts), blocks)[0]
+
+
 def _linked(found: DataFrame) -> DataFrame:
     """Weak secrets with an identifier and an endpoint in their scope: row number and spans.
 
     An access key id names both an account and its service, so it counts as either.
     """
     found = found.where(F.size("_parts.weak") > 0)
-    scope = F.floor(F.col("part.start") / SCOPE)
+
+    def scopes(start: Column, end: Column) -> Column:
+        return F.explode(F.sequence(F.floor(start / SCOPE), F.floor(end / SCOPE)))
 
     def near(name: str) -> DataFrame:
         keys = F.filter(F.col("_parts.certain"), lambda s: s["kind"] == 1)
-        parts = found.select(ROW, F.explode(F.concat(F.col(f"_parts.{name}"), keys)).alias("part"))
-        return parts.select(
-            F.col(ROW).alias("row"), F.col("part.start").alias("at"), F.explode(F.array(scope - 1, scope, scope + 1)).alias("scope")
-        )
+        parts = found.select(F.col(ROW).alias("row"), F.explode(F.concat(F.col(f"_parts.{name}"), keys)).alias("part"))
+        low, high = F.col("part.start") - SCOPE, F.col("part.end") + SCOPE
+        return parts.select("row", low.alias("low"), high.alias("high"), scopes(low, high).alias("scope"))
 
-    weak = found.select(ROW, F.explode("_parts.weak").alias("part")).select(ROW, "part", scope.alias("scope"))
+    blocks = found.select(ROW, F.explode(_blocks(F.col("_parts.weak"))).alias("block"))
+    places = blocks.select(ROW, "block.start", "block.end").select("*", scopes(F.col("start"), F.col("end")).alias("scope"))
+    blocks = blocks.withColumn("start", F.col("block.start"))
     for other in (near("identifiers"), near("endpoints")):
         together = (
-            (weak[ROW] == other["row"]) & (weak["scope"] == other["scope"]) & (F.abs(weak["part.start"] - other["at"]) <= SCOPE)
+            (places[ROW] == other["row"]) & (places["scope"] == other["scope"])
+            & (places["start"] <= other["high"]) & (places["end"] >= other["low"])
         )
-        weak = weak.join(other, together, "left_semi")
-    return weak.groupBy(ROW).agg(F.collect_list("part").alias("_linked"))
+        blocks = blocks.join(places.join(other, together, "left_semi").select(ROW, "start"), [ROW, "start"], "left_semi")
+    return blocks.groupBy(ROW).agg(F.flatten(F.collect_list("block.spans")).alias("_linked"))
 
 
 def find_secrets(documents: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
