@@ -3,8 +3,8 @@
 Ordinary prose in a language needs a typical number of tokens. Characters per
 token, the share of tokens that are single bytes (what the vocabulary cannot
 spell) and the entropy of the tokens used are measured for each text; texts far
-outside the band of their language are rejected. The bands come from all
-documents, so they follow the corpus and the vocabulary.
+outside the band of their language at their length are rejected. The bands come
+from all documents, so they follow the corpus and the vocabulary.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ from blotter.session import materialize
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
-#: Documents a language needs for a band of its own; others share the band of all documents.
+#: Documents needed for a band. A language with fewer has none, and its documents stay.
 LEAST_DOCUMENTS = 100
-#: How far from the median a long text may lie, in widths of the middle half of texts.
-BAND_WIDTH = 6.0
-#: A text of n words gets 1 + this / sqrt(n) times that room.
-SHORT_TEXT_ROOM = 10.0
+#: A language's documents are cut by length into classes of ``LEAST_DOCUMENTS`` or more, at most this many.
+LENGTH_CLASSES = 64
+#: How far outside the middle half of its class a text may lie, in widths of that half.
+BAND_WIDTH = 2.5
 #: Bytes of text measured at a time.
 BATCH_BYTES = 1 << 20
 
@@ -126,36 +126,46 @@ def measures(text: Column, vocabulary: str) -> Column:
     return of(text)
 
 
-def _bands(measured: DataFrame, *group: str) -> DataFrame:
-    """The median of each measure and how far from it a long text may lie, over documents with enough words."""
+def _length_class(edges: Column, members: Column) -> Column:
+    """The class of a text's length, from the lengths that cut its group into ``LENGTH_CLASSES`` equal parts."""
+    classes = F.least(F.floor(members / LEAST_DOCUMENTS), F.lit(LENGTH_CLASSES))
+    return F.floor(F.size(F.filter(edges, lambda e: e <= F.col("n_words"))) * classes / LENGTH_CLASSES)
+
+
+def _bands(usual: DataFrame) -> DataFrame:
+    """The lowest and highest usual value of each measure, by group and length class."""
     columns = []
     for m in MEASURES:
         q = F.percentile_approx(m, [0.25, 0.5, 0.75], 1000)
-        # At least a twentieth of the median, so that very uniform groups keep some room.
-        room = F.greatest(BAND_WIDTH * (q[2] - q[0]), q[1] * 0.05, F.lit(0.02))
-        columns += [q[1].alias(f"mid_{m}"), room.alias(f"room_{m}")]
-    usual = measured.where(F.col("n_words") >= LEAST_WORDS)
-    return usual.groupBy(*group).agg(F.count("*").alias("members"), *columns)
+        # At least a fiftieth of the median, so that very uniform classes keep some room.
+        room = F.greatest(BAND_WIDTH * (q[2] - q[0]), q[1] * 0.02, F.lit(0.02))
+        columns += [(q[0] - room).alias(f"low_{m}"), (q[2] + room).alias(f"high_{m}")]
+    bands = usual.groupBy("_group", "_class").agg(F.count("*").alias("_members"), *columns)
+    return bands.where(F.col("_members") >= LEAST_DOCUMENTS // 2)  # many texts of one length can leave a class short
 
 
 def judge(measured: DataFrame, group: str = "lang") -> DataFrame:
     """Add ``base_failed`` and ``kept`` to a stored table of measures.
 
     A text fails on too few words or too many repeated ones. Others are kept if
-    every measure lies in the band of the text's group; the band is wider for
-    short texts, whose measures vary more.
+    every measure lies in the band of the group's texts of like length, as
+    measures vary more, and around other values, in short texts. Copies count
+    once in a band.
     """
     repeated = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
-    everything = _bands(measured).first()
-    own = _bands(measured, group).where(F.col("members") >= LEAST_DOCUMENTS).withColumnRenamed(group, "_group")
-    own = materialize(own)  # a stored table's size is known, so few bands join without a shuffle of the texts
-    judged = measured.join(own, F.col(group).eqNullSafe(F.col("_group")), "left")
-    widen = 1 + SHORT_TEXT_ROOM / F.sqrt(F.greatest("n_words", F.lit(1)))
+    failed = (F.col("n_words") < LEAST_WORDS) | repeated
+    grouped = measured.withColumn("_group", F.col(group))
+    usual = grouped.where(~failed).select("_group", "n_words", *MEASURES).distinct()
+    cuts = [k / LENGTH_CLASSES for k in range(1, LENGTH_CLASSES)]
+    lengths = usual.groupBy("_group").agg(F.count("*").alias("_size"), F.percentile_approx("n_words", cuts, 1000).alias("_edges"))
+    # Stored tables' sizes are known, so few groups and bands join without a shuffle of the texts.
+    lengths = materialize(lengths.where(F.col("_size") >= LEAST_DOCUMENTS))
+    place = _length_class(F.col("_edges"), F.col("_size")).alias("_class")
+    bands = materialize(_bands(usual.join(lengths, "_group").select("_group", place, *MEASURES)))
+    judged = grouped.join(lengths, "_group", "left").select(*grouped.columns, place).join(bands, ["_group", "_class"], "left")
     inside = F.lit(True)
     for m in MEASURES:
-        middle, room = (F.coalesce(F.col(f"{x}_{m}"), F.lit(everything[f"{x}_{m}"])) for x in ("mid", "room"))
-        inside = inside & F.coalesce(F.abs(F.col(m) - middle) <= room * widen, F.lit(True))
-    failed = (F.col("n_words") < LEAST_WORDS) | repeated
+        inside = inside & F.coalesce(F.col(m).between(F.col(f"low_{m}"), F.col(f"high_{m}")), F.lit(True))
     return judged.select(
         *(F.col(f"`{c}`") for c in measured.columns), failed.alias("base_failed"), (~failed & inside).alias("kept")
     )
