@@ -4,12 +4,15 @@ Ordinary prose in a language needs a typical number of tokens. Characters per
 token, the share of tokens that are single bytes (what the vocabulary cannot
 spell) and the entropy of the tokens used are measured for each text; texts far
 outside the band of their language at their length are rejected. The bands come
-from all documents, so they follow the corpus and the vocabulary.
+from all documents, so they follow the corpus and the vocabulary. Languages with
+few documents share a band with the others of their script.
 """
 
 from __future__ import annotations
 
 import os
+import unicodedata
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +26,7 @@ from blotter.session import materialize
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
-#: Documents needed for a band. A language with fewer has none, and its documents stay.
+#: Documents needed for a band. Languages with fewer are judged together by script, and stay if even that has fewer.
 LEAST_DOCUMENTS = 100
 #: A language's documents are cut by length into classes of ``LEAST_DOCUMENTS`` or more, at most this many.
 LENGTH_CLASSES = 64
@@ -34,6 +37,8 @@ BATCH_BYTES = 1 << 20
 
 MEASURES = ("chars_per_token", "byte_share", "entropy")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+#: Code points below this include all letters.
+_LETTERS_END = 0x40000
 _SPACE, _SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
 
 
@@ -65,8 +70,32 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+@cache
+def _scripts() -> tuple[list[str], np.ndarray]:
+    """Names of the scripts, and each code point's place among them; place 0 is for what is no letter."""
+    names = {"": 0}
+    place = np.zeros(_LETTERS_END + 1, np.uint16)
+    for point in range(_LETTERS_END):
+        if chr(point).isalpha():
+            place[point] = names.setdefault(unicodedata.name(chr(point), "").split(" ")[0], len(names))
+    return list(names), place
+
+
+def script(text: str) -> str:
+    """The script of most letters of a text, by the first word of their Unicode names; empty without a letter."""
+    if text.isascii():
+        return "LATIN" if any(map(str.isalpha, text)) else ""
+    names, place = _scripts()
+    counts = np.zeros(len(names), np.int64)
+    for at in range(0, len(text), BATCH_BYTES):
+        points = np.frombuffer(text[at : at + BATCH_BYTES].encode("utf-32-le", "replace"), np.uint32)
+        counts += np.bincount(place[np.minimum(points, _LETTERS_END)], minlength=len(names))
+    counts[0] = 0
+    return names[counts.argmax()]
+
+
 def measure(texts: list[str], model: sentencepiece.SentencePieceProcessor, is_byte: np.ndarray) -> pd.DataFrame:
-    """Counts and tokenizer measures of each text; measures are NULL without words."""
+    """Counts, tokenizer measures and script of each text; measures are NULL without words."""
     encoded = [t.encode("utf-8", "replace") for t in texts]
     split = [t.split() for t in encoded]
     lengths = np.array([len(w) for w in split])
@@ -101,11 +130,12 @@ def measure(texts: list[str], model: sentencepiece.SentencePieceProcessor, is_by
         out["byte_share"] = np.bincount(text_of, is_byte[used], len(texts)) / total
         # Relative to the most that a text of this length can have, so that short and long texts compare.
         out["entropy"] = (np.log2(total) - spread / total) / np.log2(np.maximum(total, 2))
+    out["script"] = pd.Series(map(script, texts), dtype=object)
     return out
 
 
 def measures(text: Column, vocabulary: str) -> Column:
-    """A struct of the counts and tokenizer measures; a NULL text counts as empty.
+    """A struct of the counts, tokenizer measures and script; a NULL text counts as empty.
 
     ``vocabulary`` is the path of a piece model. The model's bytes travel with
     the job, so executors need no copy of the file.
@@ -114,7 +144,7 @@ def measures(text: Column, vocabulary: str) -> Column:
         proto = file.read()
     loaded: list = []
 
-    @F.pandas_udf(", ".join([*(f"{c} long" for c in _COUNTS), *(f"{m} double" for m in MEASURES)]))
+    @F.pandas_udf(", ".join([*(f"{c} long" for c in _COUNTS), *(f"{m} double" for m in MEASURES), "script string"]))
     def of(texts: pd.Series) -> pd.DataFrame:
         if not loaded:
             model = sentencepiece.SentencePieceProcessor(model_proto=proto)
@@ -150,15 +180,20 @@ def judge(measured: DataFrame, group: str = "lang") -> DataFrame:
     A text fails on too few words or too many repeated ones. Others are kept if
     every measure lies in the band of the group's texts of like length, as
     measures vary more, and around other values, in short texts. Copies count
-    once in a band.
+    once in a band. Groups with few documents, and texts without a group, are
+    judged together by script: not with the large groups, which would set the band.
     """
     repeated = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     failed = (F.col("n_words") < LEAST_WORDS) | repeated
-    grouped = measured.withColumn("_group", F.col(group))
+    # Stored tables' sizes are known, so few groups and bands join without a shuffle of the texts.
+    sizes = measured.where(~failed).select(F.col(group).alias("_own"), "n_words", *MEASURES).distinct().groupBy("_own").count()
+    large = materialize(sizes.where(F.col("count") >= LEAST_DOCUMENTS).select("_own"))
+    name = F.when(F.col("_own").isNotNull(), F.struct(F.lit("group").alias("by"), F.col("_own").cast("string").alias("name")))
+    name = F.coalesce(name, F.struct(F.lit("script").alias("by"), F.col("script").alias("name")))
+    grouped = measured.join(large, F.col(group) == F.col("_own"), "left").withColumn("_group", name)
     usual = grouped.where(~failed).select("_group", "n_words", *MEASURES).distinct()
     cuts = [k / LENGTH_CLASSES for k in range(1, LENGTH_CLASSES)]
     lengths = usual.groupBy("_group").agg(F.count("*").alias("_size"), F.percentile_approx("n_words", cuts, 1000).alias("_edges"))
-    # Stored tables' sizes are known, so few groups and bands join without a shuffle of the texts.
     lengths = materialize(lengths.where(F.col("_size") >= LEAST_DOCUMENTS))
     place = _length_class(F.col("_edges"), F.col("_size")).alias("_class")
     bands = materialize(_bands(usual.join(lengths, "_group").select("_group", place, *MEASURES)))
