@@ -33,6 +33,8 @@ TRAINING_STEPS = 40
 BATCH_BYTES = 2 << 20
 #: Documents less certain than this are rejected by the filter.
 LEAST_SCORE = 0.4
+#: So are those with a smaller share of words spelled as in their language, which holds for any number of languages.
+LEAST_KNOWN = 0.6
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _IN_WORD = (_BYTES >= 128) | np.isin(_BYTES, np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))
@@ -81,11 +83,15 @@ def words_of(texts: list[str]) -> Words:
 
 @dataclass
 class Field:
-    """A trained model: languages, feature weights and transition scores between neighbouring words."""
+    """A trained model: languages, feature weights and transition scores between neighbouring words.
+
+    ``seen`` tells which letter trigrams occurred in each language's training texts.
+    """
 
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
+    seen: np.ndarray | None = None
 
     def emissions(self, words: Words) -> np.ndarray:
         """Each word's score for each language."""
@@ -127,16 +133,22 @@ class Field:
         out[index] = both / both.sum(axis=1, keepdims=True)
         return out, between
 
-    def label(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's average probability of each language, and its number of words."""
+    def label(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's average probability of each language, its number of words, and the share of them that are known.
+
+        A word is known if all its trigrams were seen in the text's likeliest language.
+        """
         words = words_of(texts)
         counts = np.bincount(words.text, minlength=len(texts))
-        out = np.zeros((len(texts), len(self.languages)))
+        out, known = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         if len(words.start):
             some = np.flatnonzero(counts)
             each, _ = self.marginals(self.emissions(words), counts[some])
             out[some] = np.add.reduceat(each.astype(np.float64), (np.cumsum(counts) - counts)[some]) / counts[some, None]
-        return out, counts
+            language = np.repeat(out.argmax(axis=1)[words.text], words.size)
+            spelled = np.logical_and.reduceat(self.seen[words.grams, language], words.start)
+            known = np.bincount(words.text, spelled, len(texts)) / np.maximum(counts, 1)
+        return out, counts, known
 
 
 def train(texts: list[str], labels: list[str], steps: int = TRAINING_STEPS, seed: int = 7) -> Field:
@@ -162,7 +174,9 @@ def train(texts: list[str], labels: list[str], steps: int = TRAINING_STEPS, seed
     gold = np.eye(len(languages))[truth[sequence]]
     pairs = np.arange(len(sequence) - 1)[np.arange(1, len(sequence)) % SEQUENCE_WORDS > 0]
     seen = gold[pairs].T @ gold[pairs + 1]
-    field = Field(languages, np.zeros((FEATURES, len(languages)), np.float32), np.zeros((len(languages),) * 2, np.float32))
+    field = Field(languages, np.zeros((FEATURES, len(languages)), np.float32), np.zeros((len(languages),) * 2, np.float32),
+                  np.zeros((FEATURES, len(languages)), bool))
+    field.seen[words.grams, np.repeat(truth, words.size)] = True
     state = [(p, np.zeros_like(p), np.zeros_like(p)) for p in (field.weights, field.transitions)]
     for step in range(1, steps + 1):
         found, between = field.marginals(field.emissions(words)[sequence], lengths)
@@ -208,25 +222,25 @@ def fit(labelled: DataFrame) -> Field | None:
 
 
 def predict(field: Field | None, text: Column) -> Column:
-    """A struct of lang and score (0 to 1) for each text.
+    """A struct of lang, score and share of known words (both 0 to 1) for each text.
 
-    ``und`` with score 0 if the text is NULL or has no letter, or if nothing was learned.
+    ``und`` with zeros if the text is NULL or has no letter, or if nothing was learned.
     """
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, known double")
     def label(texts: pd.Series) -> pd.DataFrame:
         texts = texts.fillna("")
         order = np.argsort(-texts.str.len().to_numpy(), kind="stable")  # like lengths together
-        lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        lang, score, known = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
         values = texts.to_numpy()[order]
         for a, b in by_size([len(t) for t in values], BATCH_BYTES):
-            share, counts = field.label(list(values[a:b]))
+            share, counts, known[order[a:b]] = field.label(list(values[a:b]))
             some, best = counts > 0, share.argmax(axis=1)
             lang[order[a:b][some]] = np.array(field.languages, object)[best[some]]
             score[order[a:b][some]] = np.clip(share.max(axis=1)[some], 0, 1)
-        return pd.DataFrame({"lang": lang, "score": score})
+        return pd.DataFrame({"lang": lang, "score": score, "known": known})
 
-    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("known"))
     if field is None:
         return unknown
     return F.when(text.rlike(r"\p{L}"), label(text)).otherwise(unknown)
@@ -252,12 +266,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def in_known_language(documents: DataFrame) -> DataFrame:
     """Keep documents whose words mostly belong to one of the languages in column lang.
 
-    Documents without a letter, and those with no language above
-    ``LEAST_SCORE``, go. If no row is labelled, all documents with a letter stay.
+    Documents without a letter, those with no language above ``LEAST_SCORE``,
+    and those with fewer known words than ``LEAST_KNOWN``, go. If no row is labelled, all documents with a letter stay.
     """
     field = fit(documents)
     if field is None:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     own = set_aside(documents, "text")
     found = own.withColumn("_found", predict(field, F.col("text")))
-    return found.where(F.col("_found.score") >= LEAST_SCORE).select(own.columns).toDF(*documents.columns)
+    good = (F.col("_found.score") >= LEAST_SCORE) & (F.col("_found.known") >= LEAST_KNOWN)
+    return found.where(good).select(own.columns).toDF(*documents.columns)
