@@ -23,8 +23,8 @@ ASSIGNMENT = rf"(?:(?i:password|passwd|secret|token|api_?key)){_VALUE}([A-Za-z0-
 LEAST_VALUE = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"[0-9a-f]{24,}"
-#: A line end, as such or escaped.
-_BREAK = r"(?:\\[nr]|[\r\n\x20\t])+"
+#: A line end, as such or escaped. It never gives back what it took, or long blank runs would exhaust the stack.
+_BREAK = r"(?:\\[nr]|[\r\n\x20\t])++"
 #: A string of 32 or more characters with a digit, a small and a capital letter, and a wrapped key's shorter last line.
 WEAK_SECRET = (
     r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[a-z])(?=[A-Za-z0-9+/]*[A-Z])[A-Za-z0-9+/]{32,}"

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import by_size, set_aside
@@ -22,7 +22,7 @@ from blotter.session import materialize
 UNDETERMINED = "und"
 #: Rows of the hashed feature table.
 FEATURES = 1 << 17
-#: Bounds of the training sample: texts for each language, and characters taken from each.
+#: Bounds of the training sample: texts for each language (for 64 languages), and characters taken from each.
 TEXTS_PER_LANGUAGE = 400
 WINDOW_CHARS = 1200
 #: Words in one spliced training sequence, and the mean run of words in one language.
@@ -195,22 +195,28 @@ def train(texts: list[str], labels: list[str], steps: int = TRAINING_STEPS, seed
 
 
 def training_sample(labelled: DataFrame) -> DataFrame:
-    """A bounded sample of rows of text and lang: about ``TEXTS_PER_LANGUAGE`` texts each.
+    """A bounded sample of rows of text and lang, with texts of every language.
 
-    Of each text one window of ``WINDOW_CHARS`` characters is taken, at a place
-    that depends on the text.
+    Each language gets up to ``TEXTS_PER_LANGUAGE`` distinct texts, or fewer (at
+    least one) if there are more than 64 languages. Of each text one window of
+    ``WINDOW_CHARS`` characters is taken, at a place that depends on the text.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    counts = materialize(labelled.groupBy("lang").count())  # its known size spares a shuffle of the texts
+    # The counts' known size spares a shuffle of the texts.
+    texts = materialize(labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")))
+    wanted = max(1, min(TEXTS_PER_LANGUAGE, 64 * TEXTS_PER_LANGUAGE // max(texts.count(), 1)))
     start = 1 + F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - WINDOW_CHARS, F.lit(1)))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     return (
-        labelled.join(counts, "lang")
-        .where(draw < 1.2 * TEXTS_PER_LANGUAGE / F.col("count"))
+        labelled.join(texts, "lang")
+        .where(draw < (1.2 * wanted + 20) / F.col("texts"))
         .select(F.substring("text", start.cast("int"), F.lit(WINDOW_CHARS)).alias("text"), "lang")
         .distinct()
+        .withColumn("place", place)
+        .where(F.col("place") <= wanted)
         .orderBy(F.xxhash64("text"), "text", "lang")
-        .limit(64 * TEXTS_PER_LANGUAGE)
+        .select("text", "lang")
     )
 
 

@@ -99,23 +99,24 @@ def _scan(queries: pd.DataFrame, listed: pd.DataFrame, keep: int) -> pd.DataFram
     norms, lengths = np.sqrt((vectors * vectors).sum(1)), np.sqrt((asked * asked).sum(1))
     first = np.array([x[0] for x in listed["ids"]])
     count = min(keep, len(vectors))
-    best, scores = [], []
+    found = []
     for at in range(0, len(asked), 256):
-        part, length = asked[at : at + 256], lengths[at : at + 256, None]
-        near = np.argpartition(-(part @ vectors.T) / norms, min(count + 4, len(vectors)) - 1, axis=1)[:, : count + 4]
+        part, length = asked[at : at + 256], lengths[at : at + 256]
+        near = (part @ vectors.T) / norms / length[:, None]
+        # All rows that reach the last place's score, but for rounding, so that ties are decided by id.
+        last = -np.partition(-near, count - 1, axis=1)[:, count - 1, None]
+        query, row = np.nonzero(near >= last - 1e-12)
         # Row by row sums, so that a pair scores the same in every list.
-        exact = (vectors[near] * part[:, None]).sum(-1) / (norms[near] * length)
-        order = np.lexsort((first[near], -exact))[:, :count]
-        best.append(np.take_along_axis(near, order, 1))
-        scores.append(np.take_along_axis(exact, order, 1))
-    rows = np.concatenate(best).ravel()
+        exact = np.concatenate([
+            (vectors[row[i : i + 4096]] * part[query[i : i + 4096]]).sum(-1) for i in range(0, len(row), 4096)
+        ]) / (norms[row] * length[query])
+        order = np.lexsort((first[row], -exact, query))
+        query, row, exact = query[order], row[order], exact[order]
+        kept = np.arange(len(query)) - np.searchsorted(query, query) < count
+        found.append((query[kept] + at, row[kept], exact[kept]))
+    query, row, exact = (np.concatenate(c) for c in zip(*found))
     return pd.DataFrame(
-        {
-            "query": np.repeat(queries[ROW].to_numpy(), count),
-            "row": listed[ROW].to_numpy()[rows],
-            "score": np.concatenate(scores).ravel(),
-            "ids": listed["ids"].to_numpy()[rows],
-        }
+        {"query": queries[ROW].to_numpy()[query], "row": listed[ROW].to_numpy()[row], "score": exact, "ids": listed["ids"].to_numpy()[row]}
     )
 
 

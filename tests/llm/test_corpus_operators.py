@@ -249,3 +249,13 @@ def test_empty_tables(spark, tmp_path):
                warc.archived_pages, sharding.sharded_documents, corpus_pipeline.run]
     for query in queries:
         assert query(spark, str(tmp_path)).count() == 0
+
+
+def test_equal_cosines_go_to_the_smallest_ids(spark):
+    # Vectors of equal direction and different length, and vectors at equal angles.
+    rows = [(i, [1.0, 0.0, float(2 ** (i % 7)), 0.0]) for i in range(40, 80)]
+    rows += [(i, [0.0] * i + [1.0] + [0.0] * (63 - i)) for i in range(40)]
+    rows = [(i, (v + [0.0] * 60)[:64]) for i, v in rows]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = neighbours.nearest(vectors, "vec_id = 30").orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [0, 1, 2, 3, 4]
