@@ -307,21 +307,21 @@ def tune(chain_run: ChainRun, kind: str, grid: dict | None = None) -> TuneRun:
     return TuneRun(chain_run, cv, preds)
 
 
-def _tune_job(spark: SparkSession, tables_dir: str, kind: str) -> TuneRun:
+def _tune_job(spark: SparkSession, tables_dir: str, kind: str, grid: dict | None) -> TuneRun:
     chain_run = fit_chain(spark, _tuning_rows(spark, tables_dir), run_dir(spark, f"tune-{kind.lower()}"))
-    run = tune(chain_run, kind)
+    run = tune(chain_run, kind, grid)
     chain_run.train.unpersist()
     return run
 
 
-def tune_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tune_random_forest(spark: SparkSession, tables_dir: str, grid: dict | None = None) -> DataFrame:
     """Random forest tuned by 3-fold cross-validation on AUC-PR, scored on test."""
-    return _tune_job(spark, tables_dir, "RF").predictions
+    return _tune_job(spark, tables_dir, "RF", grid).predictions
 
 
-def tune_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tune_gbt(spark: SparkSession, tables_dir: str, grid: dict | None = None) -> DataFrame:
     """Boosted trees tuned by 3-fold cross-validation on AUC-PR, scored on test."""
-    return _tune_job(spark, tables_dir, "GBT").predictions
+    return _tune_job(spark, tables_dir, "GBT", grid).predictions
 
 
 def grid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,11 +339,11 @@ def scoring_unit(run: TuneRun) -> PipelineModel:
     return PipelineModel(stages=[*run.chain_run.chain.stages, run.cv.bestModel])
 
 
-def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict(spark: SparkSession, tables_dir: str, grid: dict | None = None) -> DataFrame:
     """Score test model-input rows with the chain plus tuned forest, as one unit."""
     rows = _tuning_rows(spark, tables_dir)
     chain_run = fit_chain(spark, rows, run_dir(spark, "predict"))
-    unit = scoring_unit(tune(chain_run, "RF"))
+    unit = scoring_unit(tune(chain_run, "RF", grid))
     chain_run.train.unpersist()
     _, test_rows = split(rows)
     return M.scored_rows(unit.transform(test_rows))
@@ -377,8 +377,10 @@ class TrainingResult:
     runs: dict
 
 
-def train_arrest_models(spark: SparkSession, rows: DataFrame, folder: str, database: str | None = None) -> TrainingResult:
-    """Sample, split, fit features on train, tune both families, score and publish files.
+def train_arrest_models(
+    spark: SparkSession, rows: DataFrame, folder: str, database: str | None = None, grids: dict[str, dict] | None = None
+) -> TrainingResult:
+    """Sample, split, fit features on train, tune both families (over ``grids``), score and publish files.
 
     Writes: train/test JSON lines, the fitted chain and both best models,
     predictions and evaluation as headed CSV, and external tables over the
@@ -389,7 +391,7 @@ def train_arrest_models(spark: SparkSession, rows: DataFrame, folder: str, datab
     for name, part in (("train", chain_run.train), ("test", chain_run.test)):
         files.write_json(part.select("features", "label"), f"{folder}/json/{name}")
     with ThreadPoolExecutor(max_workers=2) as pool:
-        futures = {kind: pool.submit(tune, chain_run, kind) for kind in ("RF", "GBT")}
+        futures = {kind: pool.submit(tune, chain_run, kind, (grids or {}).get(kind)) for kind in ("RF", "GBT")}
         runs = {kind: f.result() for kind, f in futures.items()}
     chain_run.train.unpersist()
     scored = None
@@ -417,15 +419,15 @@ def train_arrest_models(spark: SparkSession, rows: DataFrame, folder: str, datab
     return TrainingResult(metrics, comparison, chain_run.chain, {k: r.cv for k, r in runs.items()})
 
 
-def arrest_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+def arrest_model_training(spark: SparkSession, tables_dir: str, grids: dict[str, dict] | None = None) -> DataFrame:
     """The whole modelling flow; held-out metrics of both tuned models."""
     folder = run_dir(spark, "arrest-models")
     database = "models_" + folder.rsplit("-", 1)[-1]
     catalog.create_database(spark, database, f"{folder}/{database}.db")
-    return train_arrest_models(spark, model_rows(spark, tables_dir), folder, database).metrics
+    return train_arrest_models(spark, model_rows(spark, tables_dir), folder, database, grids).metrics
 
 
-def serving_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+def serving_publish(spark: SparkSession, tables_dir: str, grids: dict[str, dict] | None = None) -> DataFrame:
     """Rebuild the warehouse, train the models, then replace the five dashboard tables.
 
     Every value is computed from the warehouse, the fitted chain, the tuning
@@ -440,7 +442,7 @@ def serving_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "serving")
     database = "warehouse_" + folder.rsplit("-", 1)[-1]
     rebuild_warehouse(spark, table_path(tables_dir, INCIDENTS), database, f"{folder}/{database}.db")
-    result = train_arrest_models(spark, model_rows(spark, tables_dir), f"{folder}/models")
+    result = train_arrest_models(spark, model_rows(spark, tables_dir), f"{folder}/models", grids=grids)
     tables = {
         "dataset_info": catalog.dataset_info(spark, database),
         "schema_info": schema_info(spark, spark.table(f"{database}.crimes")),

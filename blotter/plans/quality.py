@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import quality as Q
+from blotter.plans.common import publish
 from blotter.session import run_dir
 from blotter.sources.tables import incidents
 
 
-def quality_stats(spark: SparkSession, tables_dir: str, snapshot_path: str | None = None) -> DataFrame:
-    """Replace the stored quality snapshot and return it as read back (one row)."""
-    path = snapshot_path or f"{run_dir(spark, 'quality-snapshot')}/data_quality_stats"
-    Q.quality_stats(incidents(spark, tables_dir)).coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def quality_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the published quality snapshot and return it as read back (one row)."""
+    return publish(spark, Q.quality_stats(incidents(spark, tables_dir)), "data_quality_stats", run_dir(spark, "quality-snapshot"))
 
 
 def null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

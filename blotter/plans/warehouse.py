@@ -137,12 +137,10 @@ def rebuild_warehouse(spark: SparkSession, incidents_path: str, database: str, l
 
 
 def warehouse_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the warehouse twice in one run folder; the second build is returned."""
+    """Rebuild the warehouse in a run folder of its own and list its objects with their row counts."""
     run = run_dir(spark, "warehouse")
     database = "warehouse_" + run.rsplit("-", 1)[-1]
-    path = table_path(tables_dir, INCIDENTS)
-    rebuild_warehouse(spark, path, database, f"{run}/{database}.db")
-    return rebuild_warehouse(spark, path, database, f"{run}/{database}.db")
+    return rebuild_warehouse(spark, table_path(tables_dir, INCIDENTS), database, f"{run}/{database}.db")
 
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,8 @@ def test_quality_stats_counts_and_stamp(spark, tables_dir):
     want = duck(tables_dir).execute(Q.QUALITY_STATS_COUNTS_SQL).fetchdf().iloc[0]
     for c in want.index:
         assert row[c] == want[c], c
+    assert P.quality_stats(spark, tables_dir).count() == 1
+    assert spark.table("serving.data_quality_stats").first().check_date > row.check_date
 
 
 def test_quality_stats_of_empty_table_is_zero(spark, tables_dir):

@@ -104,8 +104,13 @@ def test_external_csv_table(spark, tables_dir):
     assert _rows(W.external_csv_table(spark, tables_dir)) == _rows(want, ["model", "id", "label", "prediction", "score"])
 
 
-def test_rebuild_counts_and_rerun(spark, tables_dir, incidents_df):
-    got = {r.table_name: (r.table_type, r.record_count) for r in W.warehouse_rebuild(spark, tables_dir).collect()}
+def test_rebuild_counts_and_rerun(spark, tables_dir, incidents_df, tmp_path):
+    path = f"{tables_dir}/incident_records.parquet"
+    first, got = (
+        {r.table_name: (r.table_type, r.record_count) for r in W.rebuild_warehouse(spark, path, "rerun_test", str(tmp_path / "db")).collect()}
+        for _ in range(2)
+    )
+    assert first == got
     n = incidents_df.count()
     complete = incidents_df.where("date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL").count()
     assert got["crimes"] == ("external", n)
