@@ -134,8 +134,8 @@ MODEL_INPUT_COLUMNS = [
 ]
 
 
-def model_input(incidents: DataFrame) -> DataFrame:
-    """The modelling columns of located, dated rows; nothing is filled here.
+def model_input(incidents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The modelling columns of located, dated rows, and those to ``keep``; nothing is filled here.
 
     ``domestic`` and ``label`` (from ``arrest``) are 1.0 when true and 0.0
     when false or NULL.
@@ -152,6 +152,7 @@ def model_input(incidents: DataFrame) -> DataFrame:
         t["day_of_week"].alias("day_of_week"),
         t["month_of_year"].alias("month"),
         flag("arrest", "double").alias("label"),
+        *keep,
         *_passthrough(incidents),
     )
 

@@ -183,6 +183,22 @@ def fit_concurrently(estimators: dict, train: DataFrame, workers: int | None = N
         return {name: f.result() for name, f in futures.items()}
 
 
+def fit_boosted_unit(spark: SparkSession, rows: DataFrame, folder: str) -> PipelineModel:
+    """Fit the feature chain and boosted trees (depth 6, step 0.1) to all ``rows``, as one unit that scores new rows.
+
+    ``rows`` are model-input rows with a row key. They and their features are
+    stored in ``folder``, so that the passes of the fits read them back.
+    """
+    rows.write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    chain = M.feature_chain().fit(rows)
+    chain.transform(rows).select(ROW_KEY, "features", "label").write.parquet(f"{folder}/features")
+    train = spread_for_training(spark.read.parquet(f"{folder}/features"))
+    model = M.gbt(maxDepth=6, stepSize=0.1).fit(train)
+    train.unpersist()
+    return PipelineModel(stages=[*chain.stages, model])
+
+
 # ---------------------------------------------------------------------------
 # Pilot models
 
