@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import evaluation as E
+from blotter.operators import predictions as predictions_ops
 from blotter.operators import sampling as S
 from blotter.operators.features import model_input
 from blotter.plans.common import publish
@@ -40,6 +41,16 @@ def decision_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.decision_threshold(predictions(spark, tables_dir))
 
 
+def calibrated_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of an arrest that each score of each model stands for."""
+    return predictions_ops.calibrated_probabilities(predictions(spark, tables_dir))
+
+
+def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Borderline predictions of each model, in the order in which people should review them."""
+    return predictions_ops.review_queue(predictions(spark, tables_dir), latest_version(incidents(spark, tables_dir), ["primary_type"]))
+
+
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the models, write the comparison as headed CSV and publish it."""
     run = run_dir(spark, "model-comparison")

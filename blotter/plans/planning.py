@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.operators import geography, volumes
 from blotter.operators import planning as P
 from blotter.operators.drift import feature_drift as compare_features
 from blotter.operators.features import MODEL_INPUT_COLUMNS, model_input
@@ -28,6 +29,16 @@ def district_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.district_volume_forecast(incidents(spark, tables_dir))
 
 
+def near_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often an incident is followed by another of its category within 200 m, in each of the next 8 weeks."""
+    return geography.near_repeats(incidents(spark, tables_dir))
+
+
+def district_volume_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods between which each district's monthly incident volume changed level."""
+    return volumes.district_volume_shifts(incidents(spark, tables_dir))
+
+
 def incident_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense clusters of incident positions, the busiest first."""
     return P.incident_hotspots(incidents(spark, tables_dir))

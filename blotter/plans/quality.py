@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.operators import geography
 from blotter.operators import quality as Q
 from blotter.plans.common import publish
 from blotter.session import run_dir
-from blotter.sources.tables import incidents
+from blotter.sources import landing as L
+from blotter.sources.tables import incidents, landing_lines
 
 
 def quality_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,3 +74,13 @@ def enforce_constraints(spark: SparkSession, tables_dir: str, quarantine_path: s
 def location_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place names that differ only in case or surrounding spaces."""
     return Q.location_text_variants(incidents(spark, tables_dir))
+
+
+def community_area_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The community areas that each landed incident may lie in, and whether its own is not among them.
+
+    Areas are outlined by the stored incidents. Equal records count once.
+    """
+    records = L.csv_ingest(landing_lines(spark, tables_dir)).distinct()
+    located = records.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    return geography.community_area_match(located, geography.area_outlines(incidents(spark, tables_dir)))
