@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.session import materialize
@@ -30,6 +30,11 @@ def by_size(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+def chunks_of(text: Column, size: int) -> Column:
+    """Cut a text into an array of chunks of ``size`` code points, the last one shorter, in one pass."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
+
+
 def runs(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The indexes begin[0], begin[0] + 1, ... (size[0] of them), then those of begin[1], and so on."""
     return np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)

@@ -10,10 +10,13 @@ Everything runs in Spark's own expressions and joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import ROW, numbered, set_aside
+from blotter.functions.csv_fields import let
+from blotter.llm.batches import ROW, chunks_of, numbered, set_aside
 from blotter.session import materialize
 
 #: Kinds of reported spans, in their order at equal starts.
@@ -37,10 +40,39 @@ SCOPE = 400
 #: Code points between weak candidates that are lines of one: a line end, quotes, indentation.
 LINE_GAP = 16
 MASK = "[secret]"
+#: Code points of the chunks from which masked texts are put together.
+CHUNK = 4096
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """What ``merge`` makes of 0 and the first 1, 2, 3, ... numbers of an array.
+
+    The array is cut into about as many blocks as a block has numbers, and each
+    place needs its own block only, so long arrays don't cost their length squared.
+    """
+    none = F.lit(0)
+
+    def over(blocks: Column) -> Column:
+        sums = F.transform(blocks, lambda block: F.aggregate(block, none, merge))
+
+        def within(sums: Column) -> Column:
+            def one(block: Column, k: Column) -> Column:
+                ahead = F.aggregate(F.slice(sums, 1, k), none, merge)
+                return let(ahead, lambda start: F.transform(block, lambda _, i: F.aggregate(F.slice(block, 1, i + 1), start, merge)))
+
+            return F.flatten(F.transform(blocks, one))
+
+        return let(sums, within)
+
+    def blocks(values: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(values))).cast("int")
+        return let(F.transform(F.sequence(F.lit(1), F.size(values), width), lambda at: F.slice(values, at, width)), over)
+
+    return let(values, lambda v: F.when(F.size(v) > 0, blocks(v)).otherwise(F.array().cast("array<int>")))
+
+
 def _located(text: Column, pattern: str, kind: int, least_value: int = 0) -> Column:
     """Start and end (code points, exclusive) of the pattern's matches from left to right.
 
@@ -48,24 +80,21 @@ def _located(text: Column, pattern: str, kind: int, least_value: int = 0) -> Col
     lengths add up to the positions. With ``least_value``, matches whose first
     group is shorter are dropped.
     """
-    between = F.split(text, pattern, -1)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(1 if least_value else 0))
-    steps = F.zip_with(
-        F.slice(between, 1, F.size(matches)),
-        F.arrays_zip(matches.alias("match"), values.alias("value")),
-        lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m["match"]).alias("size"), F.length(m["value"]).alias("value")),
-    )
+    sizes = F.transform(matches, F.length)
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
 
-    def step(state: Column, s: Column) -> Column:
-        start = state["at"] + s["gap"]
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + s["size"]).alias("end"))
-        kept = F.when(s["value"] >= least_value, F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct((start + s["size"]).alias("at"), kept.alias("spans"))
+    def spans(sizes: Column) -> Column:
+        ends = _running(F.zip_with(sizes, F.slice(gaps, 1, F.size(sizes)), lambda s, gap: s + gap), lambda a, b: a + b)
+        return F.zip_with(
+            sizes, ends, lambda s, end: F.struct((end - s).alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
+        )
 
-    none = F.array().cast(_SPANS)
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    found = let(sizes, spans)
+    if least_value:
+        values = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), F.length)
+        found = F.filter(F.zip_with(found, values, lambda span, value: F.when(value >= least_value, span)), lambda s: s.isNotNull())
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
 
 
 def _certain(text: Column) -> Column:
@@ -169,6 +198,17 @@ def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _between(chunks: Column, start: Column, end: Column) -> Column:
+    """The text from one position to another, taken from the chunks that hold it."""
+
+    def part(k: Column) -> Column:
+        begin = F.greatest(start - k * CHUNK, F.lit(0))
+        return F.substring(F.get(chunks, k), begin + 1, F.least(end - k * CHUNK, F.lit(CHUNK)) - begin)
+
+    places = F.sequence((start / CHUNK).cast("int"), ((end - 1) / CHUNK).cast("int"))
+    return F.when(end > start, F.array_join(F.transform(places, part), "")).otherwise("")
+
+
 def mask_secrets(documents: DataFrame) -> DataFrame:
     """Replace every secret in column text by a mask. All rows and columns stay.
 
@@ -180,17 +220,19 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
     plain = own.where(~weak).withColumn("_spans", F.array_sort(_certain(F.coalesce("text", F.lit("")))))
     found = plain.unionByName(find_secrets(own.where(weak)))
 
-    def step(state: Column, s: Column) -> Column:
-        clear = F.substring(F.col("text"), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        more = F.when(s["start"] >= state["at"], F.array_append(state["out"], F.concat(clear, F.lit(MASK)))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), more.alias("out"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rest = F.aggregate(
-        "_spans",
-        begin,
-        step,
-        lambda s: F.concat(F.array_join(s["out"], ""), F.substring(F.col("text"), s["at"] + 1, F.length(F.col("text")))),
-    )
+    def masked_text(ends: Column) -> Column:
+        """``ends`` holds how far the spans up to each one reach. Spans that overlap get one mask."""
+
+        def over(chunks: Column) -> Column:
+            def before(span: Column, i: Column) -> Column:
+                reached = F.coalesce(F.get(ends, i - 1), F.lit(0))
+                return F.when(span["start"] >= reached, F.concat(_between(chunks, reached, span["start"]), F.lit(MASK)))
+
+            rest = _between(chunks, F.element_at(ends, -1), F.length("text"))
+            return F.concat(F.array_join(F.transform("_spans", before), ""), rest)
+
+        return let(chunks_of(F.col("text"), CHUNK), over)
+
+    rest = let(_running(F.transform("_spans", lambda s: s["end"]), lambda a, b: F.greatest(a, b)), masked_text)
     masked = F.when(F.size("_spans") > 0, rest).otherwise(F.col("text"))
     return found.withColumn("text", masked).select(own.columns).toDF(*documents.columns)
