@@ -35,6 +35,17 @@ def chunks_of(text: Column, size: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
 
 
+def between(chunks: Column, size: int, start: Column, end: Column) -> Column:
+    """A text from one position to another, taken from those of its ``chunks_of`` that hold it."""
+
+    def part(k: Column) -> Column:
+        begin = F.greatest(start - k * size, F.lit(0)).cast("int")
+        return F.substring(F.get(chunks, k), begin + 1, F.least(end - k * size, F.lit(size)).cast("int") - begin)
+
+    places = F.sequence((start / size).cast("int"), ((end - 1) / size).cast("int"))
+    return F.when(end > start, F.array_join(F.transform(places, part), "")).otherwise("")
+
+
 def runs(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The indexes begin[0], begin[0] + 1, ... (size[0] of them), then those of begin[1], and so on."""
     return np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)

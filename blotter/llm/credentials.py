@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.csv_fields import let
-from blotter.llm.batches import ROW, chunks_of, numbered, set_aside
+from blotter.llm.batches import ROW, between, chunks_of, numbered, set_aside
 from blotter.session import materialize
 
 #: Kinds of reported spans, in their order at equal starts.
@@ -198,17 +198,6 @@ def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _between(chunks: Column, start: Column, end: Column) -> Column:
-    """The text from one position to another, taken from the chunks that hold it."""
-
-    def part(k: Column) -> Column:
-        begin = F.greatest(start - k * CHUNK, F.lit(0))
-        return F.substring(F.get(chunks, k), begin + 1, F.least(end - k * CHUNK, F.lit(CHUNK)) - begin)
-
-    places = F.sequence((start / CHUNK).cast("int"), ((end - 1) / CHUNK).cast("int"))
-    return F.when(end > start, F.array_join(F.transform(places, part), "")).otherwise("")
-
-
 def mask_secrets(documents: DataFrame) -> DataFrame:
     """Replace every secret in column text by a mask. All rows and columns stay.
 
@@ -226,9 +215,9 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
         def over(chunks: Column) -> Column:
             def before(span: Column, i: Column) -> Column:
                 reached = F.coalesce(F.get(ends, i - 1), F.lit(0))
-                return F.when(span["start"] >= reached, F.concat(_between(chunks, reached, span["start"]), F.lit(MASK)))
+                return F.when(span["start"] >= reached, F.concat(between(chunks, CHUNK, reached, span["start"]), F.lit(MASK)))
 
-            rest = _between(chunks, F.element_at(ends, -1), F.length("text"))
+            rest = between(chunks, CHUNK, F.element_at(ends, -1), F.length("text"))
             return F.concat(F.array_join(F.transform("_spans", before), ""), rest)
 
         return let(chunks_of(F.col("text"), CHUNK), over)

@@ -13,10 +13,11 @@ from bisect import bisect_left, bisect_right, insort
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import ROW, numbered
+from blotter.functions.csv_fields import let
+from blotter.llm.batches import ROW, between, chunks_of, numbered
 
 SEQUENCE_LENGTHS = (2048, 4096, 8192, 16384)
 #: Length at which attention costs as much as everything else in a step.
@@ -24,6 +25,8 @@ ATTENTION_SPAN = 65536
 #: Pieces packed together by one task; packing quality no longer gains beyond a few thousand.
 BLOCK_PIECES = 4096
 
+#: Characters of the chunks from which the pieces' texts are taken.
+CHUNK = 2048
 PLACED = "doc_id long, piece long, start long, size long, bin long, bin_length long, offset long"
 
 
@@ -131,5 +134,16 @@ def packed_texts(documents: DataFrame) -> DataFrame:
     """
     stored = numbered(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     placed = pack(stored.select(F.col(ROW).alias("doc_id"), (F.length("text") + 1).alias("size"))).withColumnRenamed("doc_id", ROW)
-    text = F.substring("text", F.col("start") + 1, F.col("size"))
-    return stored.join(placed, ROW).select("doc_id", *placed.columns[1:], text.alias("text"))
+    columns = placed.columns[1:]
+    pieces = placed.groupBy(ROW).agg(F.collect_list(F.struct(*columns)).alias("pieces"))
+
+    def with_texts(chunks: Column) -> Column:
+        def one(piece: Column) -> Column:
+            end = piece["start"] + piece["size"]  # past the text's end there is only the end mark
+            return F.struct(*(piece[c].alias(c) for c in columns), between(chunks, CHUNK, piece["start"], end).alias("text"))
+
+        return F.transform("pieces", one)
+
+    # A text is cut once for all its pieces.
+    texts = let(chunks_of(F.col("text"), CHUNK), with_texts)
+    return stored.join(pieces, ROW).select("doc_id", F.inline(texts))

@@ -24,7 +24,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import ROW, by_size, numbered, runs
+from blotter.functions.csv_fields import let
+from blotter.llm.batches import ROW, by_size, chunks_of, numbered, runs
 from blotter.session import materialize
 
 #: Characters in a chunk of a giant document; shorter documents are one chunk.
@@ -292,16 +293,18 @@ def encode(documents: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS
     small = documents.where(~giant).withColumn("chunk_no", F.lit(0))
 
     reach = vocabulary().longest - 1
-    numbers = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / chunk_chars).cast("int"))
-    chunks = numbered(documents.where(giant)).select("doc_id", ROW, "text", F.explode(numbers).alias("chunk_no"))
-    start = F.col("chunk_no") * chunk_chars
-    chunks = chunks.select(
-        "doc_id",
-        ROW,
-        "chunk_no",
-        F.least(F.lit(chunk_chars), F.length("text") - start).alias("size"),
-        F.substring("text", start + 1, F.lit(chunk_chars + reach)).alias("text"),
-    )
+
+    def overlapping(parts: Column) -> Column:
+        """Each chunk's own size, and its text with what a piece that begins in it can reach."""
+
+        def one(part: Column, i: Column) -> Column:
+            ahead = F.array_join(F.slice(parts, i + 2, -(-reach // chunk_chars)), "")
+            return F.struct(F.length(part).alias("size"), F.concat(part, F.substring(ahead, 1, reach)).alias("text"))
+
+        return F.transform(parts, one)
+
+    parts = F.posexplode(let(chunks_of(F.col("text"), chunk_chars), overlapping)).alias("chunk_no", "part")
+    chunks = numbered(documents.where(giant)).select("doc_id", ROW, parts).select("doc_id", ROW, "chunk_no", "part.size", "part.text")
 
     @F.pandas_udf("array<double>")
     def matrix(texts: pd.Series, sizes: pd.Series) -> pd.Series:

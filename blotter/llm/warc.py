@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import chunks_of
 from blotter.session import materialize, run_dir
 
 #: Characters of payload in one record.
@@ -49,8 +50,9 @@ def write_archives(pages: DataFrame, folder: str, chunk_chars: int = CHUNK_CHARS
     revisit = F.coalesce(F.col("page_id") != F.col("first_page"), F.col("page_id").isNull() & F.col("first_page").isNotNull())
     pages = pages.withColumn("revisit", revisit).withColumn("html", F.when(F.col("revisit"), "").otherwise(F.col("html")))
     last = F.greatest(F.ceil(F.length("html") / chunk_chars), F.lit(1)).cast("int")
-    chunks = pages.withColumn("id", F.uuid()).withColumn("chunks", last).withColumn("chunk", F.explode(F.sequence(F.lit(1), "chunks")))
-    chunks = chunks.withColumn("part", F.substring("html", (F.col("chunk") - 1) * chunk_chars + 1, F.lit(chunk_chars)))
+    pages = pages.withColumn("id", F.uuid()).withColumn("chunks", last).withColumn("payload_bytes", F.octet_length("html"))
+    parts = F.when(F.col("html") == "", F.array(F.lit(""))).otherwise(chunks_of(F.col("html"), chunk_chars))
+    chunks = pages.select("*", F.posexplode(parts).alias("at", "part")).drop("html").withColumn("chunk", F.col("at") + 1)
     first, split = F.col("chunk") == 1, F.col("chunks") > 1
 
     def field(name: str, value: Column, when: Column | None = None) -> Column:
@@ -66,7 +68,7 @@ def write_archives(pages: DataFrame, folder: str, chunk_chars: int = CHUNK_CHARS
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"), first),
         field("WARC-Segment-Number", F.col("chunk"), split),
         field("WARC-Segment-Origin-ID", F.concat(F.lit("<urn:uuid:"), "id", F.lit(">")), ~first),
-        field("WARC-Segment-Total-Length", F.octet_length("html"), split & (F.col("chunk") == F.col("chunks"))),
+        field("WARC-Segment-Total-Length", F.col("payload_bytes"), split & (F.col("chunk") == F.col("chunks"))),
         field("Page-ID", F.col("page_id"), first),
         field("Refers-To-Page-ID", F.col("first_page"), F.col("revisit")),
         F.lit("Content-Type: text/html; charset=utf-8"),
