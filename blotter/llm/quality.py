@@ -4,15 +4,16 @@ Ordinary prose in a language needs a typical number of tokens. Characters per
 token, the share of tokens that are single bytes (what the vocabulary cannot
 spell) and the entropy of the tokens used are measured for each text; texts far
 outside the band of their language at their length are rejected. The bands come
-from all documents, so they follow the corpus and the vocabulary. Languages with
-few documents share a band with the others of their script.
+from all documents, so they follow the corpus and the vocabulary. The fewer
+documents a language has, the more its band's width follows its script's.
 """
 
 from __future__ import annotations
 
 import os
 import unicodedata
-from functools import cache
+from functools import cache, reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -26,11 +27,11 @@ from blotter.session import materialize
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
-#: Documents needed for a band. Languages with fewer are judged together by script, and stay if even that has fewer.
-LEAST_DOCUMENTS = 100
-#: A language's documents are cut by length into classes of ``LEAST_DOCUMENTS`` or more, at most this many.
-LENGTH_CLASSES = 64
-#: How far outside the middle half of its class a text may lie, in widths of that half.
+#: Texts are compared with others of like length: this many classes for each doubling of the number of words.
+LENGTH_CLASSES_PER_DOUBLING = 2
+#: The number of texts at which a group's own spread counts as much as its script's.
+SCRIPT_WEIGHT = 50
+#: How far outside the middle half of its group a text may lie, in widths of that half.
 BAND_WIDTH = 2.5
 #: Bytes of text measured at a time.
 BATCH_BYTES = 1 << 20
@@ -156,22 +157,24 @@ def measures(text: Column, vocabulary: str) -> Column:
     return of(text)
 
 
-def _length_class(edges: Column, members: Column) -> Column:
-    """The class of a text's length, from the lengths that cut its group into ``LENGTH_CLASSES`` equal parts."""
-    classes = F.least(F.floor(members / LEAST_DOCUMENTS), F.lit(LENGTH_CLASSES))
-    return F.floor(F.size(F.filter(edges, lambda e: e <= F.col("n_words"))) * classes / LENGTH_CLASSES)
+def _quartiles(usual: DataFrame, *keys: str) -> DataFrame:
+    """Number of texts and quartiles of each measure, by ``keys``."""
+    quartiles = (F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES)
+    return usual.groupBy(*keys).agg(F.count("*").alias("members"), *quartiles)
 
 
-def _bands(usual: DataFrame) -> DataFrame:
-    """The lowest and highest usual value of each measure, by group and length class."""
-    columns = []
-    for m in MEASURES:
-        q = F.percentile_approx(m, [0.25, 0.5, 0.75], 1000)
-        # At least a fiftieth of the median, so that very uniform classes keep some room.
-        room = F.greatest(BAND_WIDTH * (q[2] - q[0]), q[1] * 0.02, F.lit(0.02))
-        columns += [(q[0] - room).alias(f"low_{m}"), (q[2] + room).alias(f"high_{m}")]
-    bands = usual.groupBy("_group", "_class").agg(F.count("*").alias("_members"), *columns)
-    return bands.where(F.col("_members") >= LEAST_DOCUMENTS // 2)  # many texts of one length can leave a class short
+def _inside(measure: str) -> Column:
+    """Whether a measure lies in the band of its text's group.
+
+    The band is the group's middle half with room on both sides. The fewer texts
+    the group has, the more of the width comes from the script, and the more room
+    there is for the error of the quartiles. Nothing jumps at any number of texts.
+    """
+    own, script, members = F.col(f"_own.{measure}"), F.col(f"_script.{measure}"), F.col("_own.members")
+    width = (members * (own[2] - own[0]) + SCRIPT_WEIGHT * (script[2] - script[0])) / (members + SCRIPT_WEIGHT)
+    # At least a fiftieth of the median, so that very uniform groups keep some room.
+    room = F.greatest((BAND_WIDTH + 2 / F.sqrt(members)) * width, own[1] * 0.02, F.lit(0.02))
+    return F.coalesce(F.col(measure).between(own[0] - room, own[2] + room), F.lit(True))
 
 
 def judge(measured: DataFrame, group: str = "lang") -> DataFrame:
@@ -180,27 +183,20 @@ def judge(measured: DataFrame, group: str = "lang") -> DataFrame:
     A text fails on too few words or too many repeated ones. Others are kept if
     every measure lies in the band of the group's texts of like length, as
     measures vary more, and around other values, in short texts. Copies count
-    once in a band. Groups with few documents, and texts without a group, are
-    judged together by script: not with the large groups, which would set the band.
+    once in a band. Texts without a group are judged among those of their script.
     """
     repeated = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     failed = (F.col("n_words") < LEAST_WORDS) | repeated
-    # Stored tables' sizes are known, so few groups and bands join without a shuffle of the texts.
-    sizes = measured.where(~failed).select(F.col(group).alias("_own"), "n_words", *MEASURES).distinct().groupBy("_own").count()
-    large = materialize(sizes.where(F.col("count") >= LEAST_DOCUMENTS).select("_own"))
-    name = F.when(F.col("_own").isNotNull(), F.struct(F.lit("group").alias("by"), F.col("_own").cast("string").alias("name")))
+    name = F.when(F.col(group).isNotNull(), F.struct(F.lit("group").alias("by"), F.col(group).cast("string").alias("name")))
     name = F.coalesce(name, F.struct(F.lit("script").alias("by"), F.col("script").alias("name")))
-    grouped = measured.join(large, F.col(group) == F.col("_own"), "left").withColumn("_group", name)
-    usual = grouped.where(~failed).select("_group", "n_words", *MEASURES).distinct()
-    cuts = [k / LENGTH_CLASSES for k in range(1, LENGTH_CLASSES)]
-    lengths = usual.groupBy("_group").agg(F.count("*").alias("_size"), F.percentile_approx("n_words", cuts, 1000).alias("_edges"))
-    lengths = materialize(lengths.where(F.col("_size") >= LEAST_DOCUMENTS))
-    place = _length_class(F.col("_edges"), F.col("_size")).alias("_class")
-    bands = materialize(_bands(usual.join(lengths, "_group").select("_group", place, *MEASURES)))
-    judged = grouped.join(lengths, "_group", "left").select(*grouped.columns, place).join(bands, ["_group", "_class"], "left")
-    inside = F.lit(True)
-    for m in MEASURES:
-        inside = inside & F.coalesce(F.col(m).between(F.col(f"low_{m}"), F.col(f"high_{m}")), F.lit(True))
+    length = F.floor(LENGTH_CLASSES_PER_DOUBLING * F.log2(F.greatest("n_words", F.lit(1))))
+    grouped = measured.withColumn("_group", name).withColumn("_length", length)
+    usual = grouped.where(~failed).select("_group", "script", "_length", "n_words", *MEASURES).distinct()
+    # Stored tables' sizes are known, so small tables of bands join without a shuffle of the texts.
+    own = materialize(_quartiles(usual, "_group", "_length").select("_group", "_length", F.struct("members", *MEASURES).alias("_own")))
+    scripts = materialize(_quartiles(usual, "script", "_length").select("script", "_length", F.struct(*MEASURES).alias("_script")))
+    judged = grouped.join(own, ["_group", "_length"], "left").join(scripts, ["script", "_length"], "left")
+    inside = reduce(and_, map(_inside, MEASURES))
     return judged.select(
         *(F.col(f"`{c}`") for c in measured.columns), failed.alias("base_failed"), (~failed & inside).alias("kept")
     )
