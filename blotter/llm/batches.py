@@ -32,7 +32,8 @@ def by_size(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
 
 def chunks_of(text: Column, size: int) -> Column:
     """Cut a text into an array of chunks of ``size`` code points, the last one shorter, in one pass."""
-    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
+    # Possessive: a greedy match would nest a call at each change between short and long code points.
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}+"), F.lit(0))
 
 
 def between(chunks: Column, size: int, start: Column, end: Column) -> Column:

@@ -22,8 +22,8 @@ def packed(spark, text):
 
 def archived(spark, text, folder):
     pages = spark.createDataFrame([(1, "http://example.org/", text)], "page_id long, url string, html string")
-    run = warc.write_archives(pages, folder, chunk_chars=1 << 16)
-    assert warc.read_archives(spark, folder, run).count() == len(text) >> 16
+    warc.write_archives(pages, folder, chunk_chars=1 << 16)
+    assert warc.read_archives(spark, folder).count() == len(text) >> 16
 
 
 @pytest.mark.parametrize("job", ["packed", "archived"])
@@ -42,3 +42,10 @@ def test_parts_of_chunked_texts(spark):
     rows = spark.createDataFrame([(text, a, b) for a, b in places], "text string, a int, b int")
     found = rows.select("a", "b", between(chunks_of(F.col("text"), 4), 4, F.col("a"), F.col("b")).alias("part")).collect()
     assert all(r.part == text[r.a : r.b] for r in found)
+
+
+def test_chunks_of_mixed_short_and_long_code_points(spark):
+    text = "a\U0001f600" * 300_000
+    found = spark.createDataFrame([(text,)], "text string").select(chunks_of(F.col("text"), 1 << 18).alias("chunks")).first().chunks
+    assert [len(c) for c in found] == [1 << 18, 1 << 18, 600_000 - (1 << 19)]
+    assert "".join(found) == text
