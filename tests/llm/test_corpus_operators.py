@@ -1,6 +1,7 @@
 """Packing, near duplicates, pieces, neighbours, archives, shards and the pipeline on small odd rows."""
 
 import base64
+import gzip
 import hashlib
 import os
 import re
@@ -205,10 +206,10 @@ def test_archives_give_back_every_page(spark, tmp_path):
     pages = [(i, None if i == 2 else f"http://x.example/{i}\r\n", b) for i, b in enumerate(bodies)]
     spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3).write.parquet(f"{tmp_path}/pages.parquet")
     folder = str(tmp_path / "archive")
-    run = warc.write_archives(spark.read.parquet(f"{tmp_path}/pages.parquet"), folder, chunk_chars=1000)
-    chunks = warc.read_archives(spark, folder, run)
+    warc.write_archives(spark.read.parquet(f"{tmp_path}/pages.parquet"), folder, chunk_chars=1000)
+    chunks = warc.read_archives(spark, folder)
     assert chunks.where("chunked").count() == 5 + 15  # the two long payloads that are stored
-    digests = {r.payload_digest for r in warc.payload_digests(chunks.where("record_type <> 'revisit'")).collect()}
+    digests = {r.payload_digest for r in warc.describe_records(chunks).where("record_type <> 'revisit'").collect()}
     want = {base64.b32encode(hashlib.sha1((b or "").encode()).digest()).decode() for b in bodies}
     assert digests == want
     for r in warc.archived_pages(spark, str(tmp_path)).collect():
@@ -219,6 +220,28 @@ def test_archives_give_back_every_page(spark, tmp_path):
         assert (r.record_type, r.refers_to) == (("response", None) if r.page_id == max(same) else ("revisit", max(same)))
 
 
+@pytest.mark.parametrize("suffix", ["warc", "warc.gz"])
+def test_archives_of_other_writers(spark, tmp_path, suffix):
+    # Made up for the test: records with binary, nested and blank content, in one file of several gzip members.
+    inner = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    bodies = [b"", b"\r\n\r\n\r\n", inner, bytes(range(256)) * 3000, b"\n", b"plain"]
+    pack = gzip.compress if suffix.endswith("gz") else bytes
+    with open(tmp_path / f"other.{suffix}", "wb") as file:
+        file.write(pack(b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:x:info>\r\nContent-Length: 4\r\n\r\na: b\r\n\r\n"))
+        for i, body in enumerate(bodies):
+            block = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + body
+            head = f"WARC/1.0\r\ncontent-length:{len(block)}\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:{i}>\r\nContent-Type: application/http; msgtype=response\r\n\r\n"
+            file.write(pack(head.encode() + block + b"\r\n\r\n"))
+    chunks = warc.read_archives(spark, str(tmp_path), chunk_bytes=1000).where("record_type = 'response'")
+    found = defaultdict(bytes)
+    for r in chunks.orderBy("record_id", "chunk_no").collect():
+        assert len(r.payload) <= 1000
+        found[r.record_id] += r.payload
+    assert found == {f"<urn:x:{i}>": body for i, body in enumerate(bodies)}
+    digests = {r.record_id: (r.payload_bytes, r.payload_digest) for r in warc.describe_records(chunks).collect()}
+    assert digests == {k: (len(b), base64.b32encode(hashlib.sha1(b).digest()).decode()) for k, b in found.items()}
+
+
 def test_shards_are_even_gapless_and_keep_groups(spark):
     groups = [0] * 700 + [i // 3 for i in range(3, 1500)] + [None] * 3
     rows = spark.createDataFrame([(i % 900, g) for i, g in enumerate(groups)], "doc_id long, group long")
