@@ -161,13 +161,48 @@ def _check(file_name: Column, name: str, observed: Column, expected: str, passed
     ]
 
 
-def _data_rows(lines: DataFrame) -> DataFrame:
-    """Data rows per file: lines after the first that are not empty.
-
-    Repeated header lines count as rows, as a line counter would.
+def _file_facts(lines: DataFrame) -> DataFrame:
+    """What the checks need to know of each file, from one parse of each line and one grouping.
+
+    Columns: rows (lines after the first that are not empty; repeated headers
+    count, as a line counter would), header_fields (NULL without a first line),
+    records (lines that are neither empty nor a header), ids (distinct ones),
+    no_target (records without an arrest value), first_year and last_year (of
+    the column that the file's header names year; other than integers are ignored).
     """
-    counted = F.when((F.col("line_no") > 1) & ~F.col("is_empty"), F.lit(1))
-    return clean_lines(lines).groupBy("file_name").agg(F.count(counted).alias("rows"))
+    c = clean_lines(lines)
+    names = [n for n, _ in INCIDENT_FIELDS]
+    # Stored, so that its size is known and few files join without a shuffle of the lines.
+    year_at = materialize(
+        c.where(F.col("line_no") == 1)
+        .select("file_name", F.array_position(F.split("line", ","), "year").cast("int").alias("_year_at"))
+        .where(F.col("_year_at") > 0)
+    )
+    record = ~F.col("is_header") & ~F.col("is_empty")
+
+    def needed(fields: Column) -> Column:
+        year = F.element_at(F.array(*(fields[n] for n in names)), F.coalesce("_year_at", F.lit(names.index("year") + 1)))
+        return F.struct(
+            F.nullif(fields["id"], F.lit("")).alias("id"),
+            F.nullif(fields["arrest"], F.lit("")).isNull().alias("no_target"),
+            year.try_cast("int").alias("year"),
+        )
+
+    # The one-element array binds the parsed fields once for all that is taken from them.
+    taken = F.transform(F.array(F.when(record, raw_fields(F.col("line")))), needed)
+    parsed = c.join(year_at, "file_name", "left").select(
+        "file_name", record.alias("record"), ((F.col("line_no") > 1) & ~F.col("is_empty")).alias("row"),
+        F.when(F.col("line_no") == 1, field_count(F.col("line"))).alias("header_fields"), F.inline(taken),
+    )
+    return parsed.groupBy("file_name").agg(
+        F.count_if("row").alias("rows"),
+        F.max("header_fields").alias("header_fields"),
+        F.count_if("record").alias("records"),
+        F.count_distinct("id").alias("ids"),
+        F.count_if(F.col("record") & F.col("no_target")).alias("no_target"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+    )
 
 
 def check_row_count(lines: DataFrame, minimum: int = 8_500_000, expected_files: list[str] | None = None) -> DataFrame:
@@ -178,7 +213,8 @@ def check_row_count(lines: DataFrame, minimum: int = 8_500_000, expected_files:
     file name compares the sum over all files with ``minimum``, so the verdict
     doesn't depend on how the download was cut into pages.
     """
-    counts = _data_rows(lines)
+    counted = F.when((F.col("line_no") > 1) & ~F.col("is_empty"), F.lit(1))
+    counts = clean_lines(lines).groupBy("file_name").agg(F.count(counted).alias("rows"))
     out = counts.select(*_check(F.col("file_name"), "file_exists", F.col("rows"), "", F.lit(True)))
     if expected_files:
         named = lines.sparkSession.createDataFrame([(f,) for f in expected_files], "file_name string")
@@ -188,28 +224,37 @@ def check_row_count(lines: DataFrame, minimum: int = 8_500_000, expected_files:
     return out.unionByName(total.select(*_check(F.lit(""), "row_count", F.col("rows"), str(minimum), F.col("rows") >= minimum)))
 
 
-def check_file_row_count(lines: DataFrame, minimum: int = 8_500_000) -> DataFrame:
-    """Data rows of each file against a minimum for a single file."""
-    return _data_rows(lines).select(
-        *_check(F.col("file_name"), "row_count", F.col("rows"), str(minimum), F.col("rows") >= minimum)
-    )
+def _row_count_check(minimum: int) -> list[Column]:
+    return _check(F.col("file_name"), "row_count", F.col("rows"), str(minimum), F.col("rows") >= minimum)
+
+
+def _header_check(expected: int) -> list[Column]:
+    n = F.col("header_fields")
+    return _check(F.col("file_name"), "header", n, str(expected), n >= expected)
+
+
+def _target_check() -> list[Column]:
+    return _check(F.col("file_name"), "empty_target", F.col("no_target"), "0", F.col("no_target") == 0)
+
+
+def _year_check(first_year: int, last_year: int) -> list[Column]:
+    lo, hi = F.col("first_year"), F.col("last_year")
+    observed = F.when(lo.isNotNull(), F.concat_ws("-", lo, hi)).otherwise(F.lit(""))
+    passed = F.coalesce((lo >= first_year) & (hi <= last_year), F.lit(False))
+    return _check(F.col("file_name"), "year_range", observed, f"{first_year}-{last_year}", passed)
 
 
 def check_header(lines: DataFrame, expected: int = N_FIELDS) -> DataFrame:
     """Fields of each file's first line; passes with at least ``expected`` fields."""
-    first = lines.where(F.col("line_no") == 1).select(
-        "file_name", field_count(strip_cr(F.col("line"))).alias("n")
-    )
-    return first.select(*_check(F.col("file_name"), "header", F.col("n"), str(expected), F.col("n") >= expected))
+    first = clean_lines(lines.where(F.col("line_no") == 1))
+    return first.withColumn("header_fields", field_count(F.col("line"))).select(*_header_check(expected))
 
 
 def check_empty_target(lines: DataFrame) -> DataFrame:
     """Records per file whose arrest field (the ninth) is empty or missing; expects none."""
-    c = clean_lines(lines)
-    data = ~F.col("is_header") & ~F.col("is_empty")
-    arrest = F.nullif(raw_fields(F.col("line"))["arrest"], F.lit(""))
-    counts = c.groupBy("file_name").agg(F.count(F.when(data & arrest.isNull(), F.lit(1))).alias("n"))
-    return counts.select(*_check(F.col("file_name"), "empty_target", F.col("n"), "0", F.col("n") == 0))
+    record = ~F.col("is_header") & ~F.col("is_empty")
+    no_target = F.nullif(raw_fields(F.col("line"))["arrest"], F.lit("")).isNull()
+    return clean_lines(lines).groupBy("file_name").agg(F.count_if(record & no_target).alias("no_target")).select(*_target_check())
 
 
 def check_year_range(
@@ -221,60 +266,24 @@ def check_year_range(
     are empty or not integers are ignored. A file with no valid year fails
     with observed ''.
     """
-    c = clean_lines(lines)
-    # Stored, so that its size is known and few files join without a shuffle of the lines.
-    header_pos = materialize(
-        c.where(F.col("line_no") == 1)
-        .select("file_name", F.array_position(F.split("line", ","), "year").alias("_pos"))
-        .where(F.col("_pos") > 0)
-    )
-    data = c.where(~F.col("is_header") & ~F.col("is_empty")).join(header_pos, on="file_name", how="left")
-    names = [n for n, _ in INCIDENT_FIELDS]
-    parsed = F.from_csv(
-        F.col("line"),
-        ", ".join(f"`{n}` STRING" for n in names),
-        {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"},
-    )
-    as_array = F.array(*[parsed[n] for n in names])
-    pos = F.coalesce(F.col("_pos"), F.lit(names.index("year") + 1))
-    year = F.element_at(as_array, pos.cast("int")).try_cast("int")
-    years = data.select("file_name", year.alias("y"))
-    all_files = c.select("file_name").distinct()
-    span = all_files.join(
-        years.groupBy("file_name").agg(F.min("y").alias("lo"), F.max("y").alias("hi")), on="file_name", how="left"
-    )
-    observed = F.when(F.col("lo").isNotNull(), F.concat_ws("-", "lo", "hi")).otherwise(F.lit(""))
-    passed = F.coalesce((F.col("lo") >= first_year) & (F.col("hi") <= last_year), F.lit(False))
-    return span.select(*_check(F.col("file_name"), "year_range", observed, f"{first_year}-{last_year}", passed))
-
-
-def check_duplicate_ids_per_file(lines: DataFrame) -> DataFrame:
-    """Data records minus distinct ids per file; a warning that always passes."""
-    c = clean_lines(lines)
-    data = c.where(~F.col("is_header") & ~F.col("is_empty"))
-    ids = data.select("file_name", F.nullif(raw_fields(F.col("line"))["id"], F.lit("")).alias("id"))
-    counts = ids.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct("id").alias("ids")
-    )
-    all_files = c.select("file_name").distinct()
-    counts = all_files.join(counts, on="file_name", how="left").fillna(0, ["records", "ids"])
-    dup = F.col("records") - F.col("ids")
-    return counts.select(*_check(F.col("file_name"), "duplicate_ids", dup, "0", F.lit(True)))
+    return _file_facts(lines).select(*_year_check(first_year, last_year))
 
 
 def raw_file_verification(lines: DataFrame, minimum: int = 8_500_000) -> DataFrame:
-    """All five per-file checks as one table of pass/fail rows."""
-    parts = [
-        check_file_row_count(lines, minimum),
-        check_header(lines),
-        check_empty_target(lines),
-        check_year_range(lines),
-        check_duplicate_ids_per_file(lines),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Five checks of each file as pass/fail rows, from one pass over the lines.
+
+    Data rows against a minimum for a single file, fields of the header, records
+    without a target, span of years, and records minus distinct ids, which is a
+    warning that always passes. A file without a first line has no header row.
+    """
+    checks = (
+        _row_count_check(minimum),
+        _header_check(N_FIELDS),
+        _target_check(),
+        _year_check(EXPECTED_FIRST_YEAR, EXPECTED_LAST_YEAR),
+        _check(F.col("file_name"), "duplicate_ids", F.col("records") - F.col("ids"), "0", F.lit(True)),
+    )
+    return _file_facts(lines).select(F.inline(F.array(*(F.struct(*c) for c in checks)))).where("observed is not null")
 
 
 def lines_from_files(files: DataFrame, name_pattern: str = "([^/]*)$") -> DataFrame:
