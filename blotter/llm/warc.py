@@ -41,7 +41,7 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, chunk_chars: int = CHUNK_CHARS) -> None:
-    """Write a record for each page (page_id, url, html).
+    """Write a record for each page (page_id, url, html) to gzip-compressed files.
 
     Of pages with equal html the largest page_id is stored as a response, the
     others as revisits that refer to it. NULL html is an empty payload.
@@ -79,7 +79,7 @@ def write_archives(pages: DataFrame, folder: str, chunk_chars: int = CHUNK_CHARS
         field("Content-Length", F.octet_length(block)),
     )
     record = F.concat(F.lit("WARC/1.1\r\n"), head, F.lit(_EMPTY_LINE), block, F.lit("\r\n"))
-    chunks.select(record.alias("value")).write.option("lineSep", "\r\n").text(folder)
+    chunks.select(record.alias("value")).write.option("lineSep", "\r\n").text(folder, compression="gzip")
 
 
 def _row(head: bytes) -> tuple[dict[str, str], tuple]:
