@@ -18,12 +18,12 @@ from math import factorial
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.boosting import BoostedTreesModel
 from blotter.operators.models import assembler_inputs, indexer_of
 
 #: Rows whose leaf cases are looked up at a time.
@@ -116,19 +116,18 @@ class TreeExplainer:
         return out
 
 
-def explainer_of(spark: SparkSession, unit: PipelineModel, folder: str) -> TreeExplainer:
-    """The explainer of a scoring unit that ends in boosted trees; a copy of them is saved in the new ``folder``.
+def explainer_of(unit: PipelineModel) -> TreeExplainer:
+    """The explainer of a scoring unit that ends in boosted trees.
 
     The inputs are those that the feature chain assembles. The indicator slots
     of a category are one input.
     """
-    model = next(s for s in unit.stages if isinstance(s, GBTClassificationModel))
+    model = next(s for s in unit.stages if isinstance(s, BoostedTreesModel))
     selector = next(s for s in unit.stages if isinstance(s, VectorSlicer))
     labels = [len(values) for values in indexer_of(unit).labelsArray]
     inputs = len(assembler_inputs())
     groups = np.repeat(np.arange(inputs), labels + [1] * (inputs - len(labels)))[selector.getIndices()]
-    model.write().save(folder)
-    return TreeExplainer(spark.read.parquet(f"{folder}/data").collect(), model.treeWeights, groups, inputs)
+    return TreeExplainer(model.nodes(), model.getOrDefault(model.treeWeights), groups, inputs)
 
 
 def input_names() -> list[str]:

@@ -88,10 +88,9 @@ def landed_model_rows(lines: DataFrame) -> DataFrame:
 
 def prediction_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each model input adds to the log-odds of an arrest, for every landed incident."""
-    folder = run_dir(spark, "explanations")
-    unit = fit_boosted_unit(spark, model_rows(spark, tables_dir), folder)
+    unit = fit_boosted_unit(spark, model_rows(spark, tables_dir), run_dir(spark, "explanations"))
     scored = unit.transform(landed_model_rows(landing_lines(spark, tables_dir)))
     scored = scored.withColumn("probability", M.probability_of_one(scored))
-    return X.explained(scored, X.explainer_of(spark, unit, f"{folder}/trees")).select(
+    return X.explained(scored, X.explainer_of(unit)).select(
         "id", "label", "probability", "base", "contributions", "main_input"
     )
