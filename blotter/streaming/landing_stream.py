@@ -1,7 +1,7 @@
 """Continuous ingest of landed CSV page files with Structured Streaming.
 
-New files in a landing folder are picked up by the file source, some
-files at a time. Each micro-batch parses its lines with the batch load's
+New files in a landing folder are picked up by the file source, up to some
+gigabytes at a time. Each micro-batch parses its lines with the batch load's
 rules and stores the parsed lines under a folder named by the batch id, so
 a batch that is replayed after a failure overwrites its own output instead
 of adding to it. The stream's checkpoint records which files each batch
@@ -97,7 +97,7 @@ def start_landing_stream(
     out_dir: str,
     checkpoint_dir: str,
     table: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     name_pattern: str = "([^/]*)$",
 ) -> StreamingQuery:
@@ -106,7 +106,7 @@ def start_landing_stream(
     ``available_now`` processes what is there and stops (a scheduled run);
     otherwise the stream keeps polling for new files.
     """
-    files = L.landed_text(spark.readStream.option("maxFilesPerTrigger", files_per_batch), landing_dir)
+    files = L.landed_stream(spark, landing_dir, files_per_batch)
     writer = files.writeStream.foreachBatch(process_batch(out_dir, table, name_pattern)).option(
         "checkpointLocation", checkpoint_dir
     )

@@ -34,3 +34,12 @@ def test_later_version_rejects_id(spark, tmp_path):
     assert rows[0].year == 2016
     q = LS.quarantined_lines(spark, str(tmp_path / "out")).collect()
     assert sorted((r.file_name, r.reason) for r in q) == [("page_0.csv", "duplicate_id"), ("page_1.csv", "duplicate_id")]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    catalog.create_database(spark, "stream_small", str(tmp_path / "db"))
+    for page, line in enumerate([V1, OTHER, OTHER]):
+        _land(tmp_path / "landing", f"page_{page}.csv", [line])
+    _run(spark, tmp_path, "stream_small.crimes")
+    assert [p.name for p in (tmp_path / "out" / "parsed").glob("batch=*")] == ["batch=0"]
+    assert sorted(r.id for r in LS.ingested_rows(spark, "stream_small.crimes").collect()) == [7, 8]
