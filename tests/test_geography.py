@@ -90,3 +90,18 @@ def test_near_repeats_at_one_place(spark):
     found = geography.near_repeats(spark.createDataFrame(rows, "id long, primary_type string, date long, latitude double, longitude double"))
     got = {(r.primary_type, r.week): r.followed for r in found.collect() if r.followed}
     assert got == {("THEFT", 1): 2, ("THEFT", 2): 1}
+
+
+def test_near_pairs_are_reduced_where_they_meet(spark, capsys):
+    columns = "id long, primary_type string, latitude double, longitude double, date long"
+    rows = spark.createDataFrame([(i, "THEFT", 41.8, -87.6, i * 86_400_000) for i in range(3)], columns)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = geography.near_repeats(rows)
+        found.explain()
+        assert [r.followed for r in found.orderBy("week").collect()] == [2, 0, 0, 0, 0, 0, 0, 0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "hashpartitioning(point" not in plan
