@@ -36,7 +36,8 @@ from blotter.functions.expressions import ROW_KEY, hash_draw
 VECTOR_PARTS = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
 #: Rows whose values decide where features are cut into bins.
 ROWS_FOR_CUTS = 10_000
-ROWS_PER_TASK = 100_000
+#: Least and most training rows in a task.
+ROWS_PER_TASK = 50_000, 2_000_000
 #: Splits whose gains differ by less than this share are equally good; the first is taken.
 SAME_GAIN = 1e-9
 #: Gains up to this are rounding errors.
@@ -94,17 +95,24 @@ class Tree:
         nodes = (2 << depth) - 1
         return cls(np.full(nodes, -1), np.zeros(nodes), np.zeros(nodes))
 
-    def nodes_of(self, rows: np.ndarray, bins: Bins, steps: int) -> np.ndarray:
-        """The node that each row of bin numbers is in after some steps from the root."""
-        at = np.zeros(len(rows), np.int64)
+    def nodes_of(self, columns: np.ndarray, bins: Bins, steps: int) -> np.ndarray:
+        """The node that each row is in after some steps from the root; a row is a column of bin numbers.
+
+        A split looks for bins on the side of it where absent features are not:
+        a row that has one of them goes there, any other row to the other side.
+        """
         feature = bins.feature[self.bin]
-        first, end = (b.astype(rows.dtype) for b in (bins.first[feature], bins.first[feature + 1]))
-        last, absent_right = self.bin.clip(0).astype(rows.dtype), bins.zero[feature] > self.bin
+        absent_right = bins.zero[feature] > self.bin
+        begin = np.where(absent_right, bins.first[feature], self.bin + 1)
+        end = np.where(absent_right, self.bin + 1, bins.first[feature + 1])
+        # Numbers below the first one wrap round to large ones, so one comparison tells whether a bin is in range.
+        begin, length = begin.astype(columns.dtype), (end - begin).astype(columns.dtype)
+        at = np.zeros(columns.shape[1], np.int64)
         for _ in range(steps):
-            below_end = rows < end[at, None]
-            right = (below_end & (rows > last[at, None])).any(axis=1)
-            absent = ~(below_end & (rows >= first[at, None])).any(axis=1)
-            at = np.where(self.bin[at] < 0, at, 2 * at + 1 + (right | (absent & absent_right[at])))
+            first, many, found = begin[at], length[at], np.zeros(len(at), bool)
+            for column in columns:
+                found |= column - first < many
+            at = np.where(self.bin[at] < 0, at, 2 * at + 1 + (found ^ absent_right[at]))
         return at
 
 
@@ -122,12 +130,13 @@ def _sums(blocks: Iterator[tuple], tree: Tree, bins: Bins, level: int) -> Iterat
     """Rows and residuals by node of a level and bin, and last those of the whole node."""
     nodes, width = 1 << level, bins.count + 1
     out = np.zeros((2, nodes, width))
-    for rows, _, _, residuals in blocks:
-        at = tree.nodes_of(rows, bins, level) - (nodes - 1)
-        rows, residuals, at = (part[at >= 0] for part in (rows, residuals, at))
-        places = (at[:, None] * width + rows).ravel()
+    for columns, _, _, residuals in blocks:
+        at = tree.nodes_of(columns, bins, level) - (nodes - 1)
+        if (at < 0).any():
+            columns, residuals, at = columns[:, at >= 0], residuals[at >= 0], at[at >= 0]
+        places = (at * width + columns).ravel()
         for found, weights in zip(out, (None, residuals)):
-            spread = None if weights is None else np.repeat(weights, rows.shape[1])
+            spread = None if weights is None else np.tile(weights, len(columns))
             by_bin = np.bincount(places, spread, nodes * width).reshape(nodes, width)
             by_bin[:, -1] = np.bincount(at, weights, nodes)
             found += by_bin
@@ -158,10 +167,11 @@ def _split(tree: Tree, sums: np.ndarray, bins: Bins, level: int) -> bool:
     return bool(found)
 
 
-def _advanced(block: tuple, tree: Tree, bins: Bins, weight: float, depth: int) -> tuple:
-    rows, labels, margins, _ = block
-    margins = margins + weight * tree.value[tree.nodes_of(rows, bins, depth)]
-    return rows, labels, margins, 4 * labels / (1 + np.exp(2 * labels * margins))
+def _advanced(block: tuple, tree: Tree, bins: Bins, weight: float, depth: int, unit: float) -> tuple:
+    columns, labels, margins, _ = block
+    margins = margins + weight * tree.value[tree.nodes_of(columns, bins, depth)]
+    residuals = 4 * labels / (1 + np.exp(2 * labels * margins))
+    return columns, labels, margins, np.rint(residuals / unit) * unit
 
 
 def _grown(blocks: RDD, bins: Bins, depth: int) -> Tree:
@@ -184,10 +194,17 @@ def _bins_of(rows: DataFrame, count: int, size: int, bins: int) -> Bins:
     return Bins([cut_points(p, seen.num_rows, bins) if len(p) else np.array([]) for p in parts])
 
 
+def tasks_for(rows: int, cores: int) -> int:
+    """One task for each core, as every pass over the rows starts them anew, if ``ROWS_PER_TASK`` allows it."""
+    most, fewest = (-(-rows // size) for size in ROWS_PER_TASK)
+    return max(fewest, min(most, cores))
+
+
 def fit_boosted_trees(rows: DataFrame, depth: int = 6, step: float = 0.1, rounds: int = 20, bins: int = 32) -> BoostedTreesModel:
     """Learn the 0/1 ``label`` from ``features``, a column of ``VECTOR_PARTS``; rows have a row key.
 
-    Rows are dealt and ordered by their keys, so that equal tables give equal trees.
+    Residuals are rounded to so many binary digits that their sums are exact. So
+    equal tables give equal trees, in however many tasks their rows are added up.
     """
     size = F.coalesce("features.size", F.size("features.values"))
     count, size = rows.agg(F.count(F.lit(1)), F.max(size)).first()
@@ -196,23 +213,26 @@ def fit_boosted_trees(rows: DataFrame, depth: int = 6, step: float = 0.1, rounds
     every = F.sequence(F.lit(0), F.size("features.values") - 1)
     rows = rows.select(ROW_KEY, F.coalesce("features.indices", every).alias("indices"), "features.values", "label")
     bins = _bins_of(rows, count, size, bins)
-    dealt = rows.repartition(-(-count // ROWS_PER_TASK), ROW_KEY).sortWithinPartitions(ROW_KEY)
-    stored = dealt.mapInArrow(partial(_binned, bins=bins), "rows binary, labels binary")
+    tasks = tasks_for(count, rows.sparkSession.sparkContext.defaultParallelism)
+    stored = rows.repartition(tasks, ROW_KEY).mapInArrow(partial(_binned, bins=bins), "rows binary, labels binary")
     kind = np.min_scalar_type(bins.count)
 
     def block(row) -> tuple:
         labels = np.frombuffer(row.labels)
+        columns = np.ascontiguousarray(np.frombuffer(row.rows, kind).reshape(len(labels), -1).T)
         # The first tree learns the labels themselves.
-        return np.frombuffer(row.rows, kind).reshape(len(labels), -1), labels, np.zeros(len(labels)), labels
+        return columns, labels, np.zeros(len(labels)), labels
 
     blocks, before = stored.rdd.map(block).persist(StorageLevel.MEMORY_AND_DISK), None
+    # Residuals are at most 4, and a double holds whole numbers of up to 53 binary digits.
+    unit = 2.0 ** (count.bit_length() - 51)
     trees, weights = [], [1.0] + [step] * (rounds - 1)
     for weight in weights:
         trees.append(_grown(blocks, bins, depth))
         if before is not None:
             before.unpersist()
         before = blocks
-        advance = partial(_advanced, tree=trees[-1], bins=bins, weight=weight, depth=depth)
+        advance = partial(_advanced, tree=trees[-1], bins=bins, weight=weight, depth=depth, unit=unit)
         blocks = blocks.map(advance).persist(StorageLevel.MEMORY_AND_DISK)
     before.unpersist()
     blocks.unpersist()

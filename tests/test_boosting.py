@@ -53,3 +53,15 @@ def test_features_without_any_difference_give_one_leaf(spark, tmp_path):
     assert [n.nodeData.rawCount for n in model.nodes()] == [8]
     found = model.transform(rows).agg(F.min(M.probability_of_one(rows)), F.max("prediction")).first()
     assert tuple(found) == pytest.approx((1 / (1 + np.exp(1.0)), 0.0))
+
+
+def test_sums_of_residuals_are_exact_in_any_order():
+    rng = np.random.default_rng(5)
+    bins = B.Bins([np.array([0.5])])
+    block = np.full((1, 5000), bins.count, np.uint8), rng.choice([-1.0, 1.0], 5000), rng.normal(size=5000), None
+    residuals = B._advanced(block, B.Tree.of_depth(1), bins, weight=0.1, depth=1, unit=2.0**-38)[3]
+    assert len({sum(rng.permutation(residuals).tolist()) for _ in range(20)}) == 1
+
+
+def test_large_tables_are_dealt_to_one_task_for_each_core():
+    assert [B.tasks_for(rows, 12) for rows in (1, 120_000, 10_000_000, 60_000_000)] == [1, 3, 12, 30]
