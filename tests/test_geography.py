@@ -8,6 +8,7 @@ import pytest
 
 from blotter.operators import geography
 from blotter.plans import planning, quality
+from blotter.session import materialize, setting
 
 
 def exactly_inside(points, p):
@@ -105,3 +106,19 @@ def test_near_pairs_are_reduced_where_they_meet(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "hashpartitioning(point" not in plan
+
+
+def test_points_are_shuffled_by_block_before_they_are_copied(spark, monkeypatch, capsys):
+    def shown(rows):
+        rows.explain()
+        return materialize(rows)
+
+    columns = "id long, primary_type string, latitude double, longitude double, date long"
+    rows = spark.createDataFrame([(i, "THEFT", 41.8, -87.6 + i / 1000, i * 86_400_000) for i in range(60)], columns)
+    monkeypatch.setattr(geography, "materialize", shown)
+    monkeypatch.setattr(geography, "POINTS_PER_TASK", 20)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = geography.near_repeats(rows).orderBy("week").collect()
+    assert [r.followed for r in found] == [59, 0, 0, 0, 0, 0, 0, 0]
+    pairs = capsys.readouterr().out.split("== Physical Plan ==")[-1]
+    assert "SortMergeJoin" in pairs and pairs.count("Exchange hashpartitioning(primary_type") == pairs.count("Exchange") == 2
