@@ -16,7 +16,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,8 @@ from blotter.session import materialize
 CHUNK_CHARS = 1 << 16
 #: Characters of text encoded at a time.
 BATCH_CHARS = 1 << 19
+#: Words whose segmentation is kept for later texts; beyond that all are forgotten.
+KNOWN_WORDS = 1 << 18
 #: Longer words are segmented one at a time.
 SHORT_WORD = 64
 #: What a character outside the vocabulary costs below the lowest piece score.
@@ -41,6 +43,14 @@ _SPACE_MARK = "▁"
 _FACTOR = 0x9E3779B97F4A7C15
 
 
+class Numbers(dict):
+    """Numbers keys from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 @dataclass
 class Vocabulary:
     """Pieces with ids and scores, and a byte piece for every byte.
@@ -58,8 +68,11 @@ class Vocabulary:
     keys: np.ndarray = field(init=False)
     ends: tuple[np.ndarray, np.ndarray] = field(init=False)
     buckets: np.ndarray = field(init=False)
+    numbers: Numbers = field(init=False)
+    known: tuple[np.ndarray, np.ndarray, np.ndarray] = field(init=False)
 
     def __post_init__(self) -> None:
+        self._forget()
         known: dict[int, tuple[int, float]] = {}
         for text, piece in self.pieces.items():
             key = 0
@@ -177,24 +190,36 @@ class Vocabulary:
         out[out < 0] = [self.byte_ids[b] for char in spelled for b in char]
         return out, np.bincount(owner, width, len(words)).astype(np.int64)
 
+    def _forget(self) -> None:
+        """Begin with no known words: ``numbers`` counts them, ``known`` has their ids, where each word's begin, and how many."""
+        self.numbers = Numbers()
+        self.known = (np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+    def _learn(self, words: list[str]) -> None:
+        """Segment words and add them to the known ones, in their order."""
+        is_short = np.fromiter(map(len, words), np.int64, len(words)) <= SHORT_WORD
+        short = [w for w, s in zip(words, is_short) if s]
+        ids, sizes = self._short_words(short) if short else (np.zeros(0, np.int32), np.zeros(0, np.int64))
+        others = [np.frombuffer(self.word(w)[0], np.int32) for w, s in zip(words, is_short) if not s]
+        sizes = np.r_[sizes, [len(x) for x in others]].astype(np.int64)
+        order = np.argsort(np.argsort(~is_short, kind="stable"))
+        begin = np.cumsum(sizes) - sizes + len(self.known[0])
+        new = (np.concatenate([ids, *others]), begin[order], sizes[order])
+        self.known = tuple(map(np.concatenate, zip(self.known, new)))
+
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text's best segmentation; each distinct word is segmented once."""
+        """The ids of each text's best segmentation; a word is segmented when it first occurs."""
+        if len(self.numbers) > KNOWN_WORDS:
+            self._forget()
+        before = len(self.numbers)
         split = [_WORD.findall(t) for t in texts]
-        number = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(split)))}
-        which = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
-        if not number:
-            return [np.zeros(0, np.int32) for _ in texts]
-        short = [w for w in number if len(w) <= SHORT_WORD]
-        long = [w for w in number if len(w) > SHORT_WORD]
-        ids, sizes = self._short_words(short) if short else (np.zeros(0, np.int32), np.zeros(0, np.int64))
-        others = [np.frombuffer(self.word(w)[0], np.int32) for w in long]
-        ids, sizes = np.concatenate([ids, *others]), np.r_[sizes, [len(x) for x in others]].astype(np.int64)
-        place = np.empty(len(number), np.int64)
-        place[[number[w] for w in short + long]] = np.arange(len(number))
-        which = place[which]
-        out = ids[runs((np.cumsum(sizes) - sizes)[which], sizes[which])]
-        ends = np.r_[0, np.cumsum(sizes[which])][np.cumsum([len(words) for words in split])]
-        return np.split(out, ends[:-1])
+        which = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64)
+        if len(self.numbers) > before:
+            self._learn(list(islice(self.numbers, before, None)))
+        ids, begin, sizes = self.known
+        out = ids[runs(begin[which], sizes[which])]
+        ends = np.r_[0, np.cumsum(sizes[which])][np.cumsum([len(words) for words in split], dtype=np.int64)]
+        return np.split(out, ends[:-1]) if texts else []
 
     def encode(self, text: str) -> tuple[array, float]:
         """Ids and score of the best segmentation of a text."""

@@ -143,6 +143,18 @@ def test_pieces_are_the_best_segmentation(vocabulary):
         assert score == pytest.approx(best_score(vocabulary, text))
 
 
+def test_words_are_segmented_once_for_all_texts(vocabulary, monkeypatch):
+    texts = ["two words", "words " + "x" * 90 + " two", "", "other words\n"]
+    want = [list(vocabulary.encode(t)[0]) for t in texts]
+    segmented, segment = [], vocabulary._short_words
+    monkeypatch.setattr(vocabulary, "_short_words", lambda words: segmented.extend(words) or segment(words))
+    vocabulary._forget()
+    assert [vocabulary.encode_all([t])[0].tolist() for t in texts] == want
+    assert sorted(segmented) == sorted(set(segmented))
+    monkeypatch.setattr(pieces, "KNOWN_WORDS", 1)  # words are forgotten before each text
+    assert [vocabulary.encode_all([t])[0].tolist() for t in texts] == want
+
+
 def test_chunked_texts_lose_nothing_to_their_edges(spark, model_path, vocabulary):
     texts = [None, "", BASE * 20, "internationalization" * 30, "a  b\n" * 100, "短い文" * 70]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
