@@ -38,6 +38,8 @@ VECTOR_PARTS = "struct<type: tinyint, size: int, indices: array<int>, values: ar
 ROWS_FOR_CUTS = 10_000
 #: Least and most training rows in a task.
 ROWS_PER_TASK = 50_000, 2_000_000
+#: Up to so many tasks' sums are brought together in one step.
+TASKS_ADDED_AT_ONCE = 32
 #: Splits whose gains differ by less than this share are equally good; the first is taken.
 SAME_GAIN = 1e-9
 #: Gains up to this are rounding errors.
@@ -126,19 +128,21 @@ def _binned(batches: Iterator[pa.RecordBatch], bins: Bins) -> Iterator[pa.Record
         yield pa.RecordBatch.from_pydict({"rows": [rows.tobytes()], "labels": [labels.tobytes()]})
 
 
-def _sums(blocks: Iterator[tuple], tree: Tree, bins: Bins, level: int) -> Iterator[np.ndarray]:
-    """Rows and residuals by node of a level and bin, and last those of the whole node."""
-    nodes, width = 1 << level, bins.count + 1
-    out = np.zeros((2, nodes, width))
+def _sums(blocks: Iterator[tuple], tree: Tree, bins: Bins, level: int, nodes: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows and residuals by node and bin for some nodes of a level, and last those of the whole node."""
+    width = bins.count + 1
+    out = np.zeros((2, len(nodes), width))
+    place = np.full(len(tree.bin), -1)
+    place[nodes] = np.arange(len(nodes))
     for columns, _, _, residuals in blocks:
-        at = tree.nodes_of(columns, bins, level) - (nodes - 1)
+        at = place[tree.nodes_of(columns, bins, level)]
         if (at < 0).any():
             columns, residuals, at = columns[:, at >= 0], residuals[at >= 0], at[at >= 0]
         places = (at * width + columns).ravel()
         for found, weights in zip(out, (None, residuals)):
             spread = None if weights is None else np.tile(weights, len(columns))
-            by_bin = np.bincount(places, spread, nodes * width).reshape(nodes, width)
-            by_bin[:, -1] = np.bincount(at, weights, nodes)
+            by_bin = np.bincount(places, spread, len(nodes) * width).reshape(len(nodes), width)
+            by_bin[:, -1] = np.bincount(at, weights, len(nodes))
             found += by_bin
     yield out
 
@@ -174,12 +178,29 @@ def _advanced(block: tuple, tree: Tree, bins: Bins, weight: float, depth: int, u
     return columns, labels, margins, np.rint(residuals / unit) * unit
 
 
+def _smaller_children(tree: Tree, level: int) -> np.ndarray:
+    """Of each two nodes that a split in the level above made, the one with fewer rows."""
+    parents = np.arange((1 << level - 1) - 1, (1 << level) - 1)
+    left = 2 * parents[tree.bin[parents] >= 0] + 1
+    return np.where(tree.rows[left] <= tree.rows[left + 1], left, left + 1)
+
+
 def _grown(blocks: RDD, bins: Bins, depth: int) -> Tree:
-    tree = Tree.of_depth(depth)
+    """A tree for the residuals. Rows are added up for one child of each split; the other has what is left of the parent's sums."""
+    tree, nodes, above = Tree.of_depth(depth), np.array([0]), None
+    # The sums of few tasks are added up at once, without a further stage for each level.
+    steps = 1 if blocks.getNumPartitions() <= TASKS_ADDED_AT_ONCE else 2
     for level in range(depth):
-        sums = blocks.mapPartitions(partial(_sums, tree=tree, bins=bins, level=level)).treeReduce(np.add)
+        first = (1 << level) - 1
+        found = blocks.mapPartitions(partial(_sums, tree=tree, bins=bins, level=level, nodes=nodes)).treeReduce(np.add, steps)
+        sums = np.zeros((2, 1 << level, bins.count + 1))
+        sums[:, nodes - first] = found
+        if level:
+            parents = (nodes - 1) // 2
+            sums[:, 4 * parents + 3 - nodes - first] = above[:, parents - first // 2] - found
         if not _split(tree, sums, bins, level):
             break
+        above, nodes = sums, _smaller_children(tree, level + 1)
     return tree
 
 
@@ -223,7 +244,7 @@ def fit_boosted_trees(rows: DataFrame, depth: int = 6, step: float = 0.1, rounds
         # The first tree learns the labels themselves.
         return columns, labels, np.zeros(len(labels)), labels
 
-    blocks, before = stored.rdd.map(block).persist(StorageLevel.MEMORY_AND_DISK), None
+    blocks, before = stored.rdd.map(block).persist(StorageLevel.MEMORY_AND_DISK_DESER), None
     # Residuals are at most 4, and a double holds whole numbers of up to 53 binary digits.
     unit = 2.0 ** (count.bit_length() - 51)
     trees, weights = [], [1.0] + [step] * (rounds - 1)
@@ -233,7 +254,7 @@ def fit_boosted_trees(rows: DataFrame, depth: int = 6, step: float = 0.1, rounds
             before.unpersist()
         before = blocks
         advance = partial(_advanced, tree=trees[-1], bins=bins, weight=weight, depth=depth, unit=unit)
-        blocks = blocks.map(advance).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = blocks.map(advance).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     before.unpersist()
     blocks.unpersist()
     splits = np.stack([t.bin for t in trees])

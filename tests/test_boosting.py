@@ -65,3 +65,10 @@ def test_sums_of_residuals_are_exact_in_any_order():
 
 def test_large_tables_are_dealt_to_one_task_for_each_core():
     assert [B.tasks_for(rows, 12) for rows in (1, 120_000, 10_000_000, 60_000_000)] == [1, 3, 12, 30]
+
+
+def test_rows_are_added_up_for_the_smaller_child_of_each_split():
+    tree = B.Tree.of_depth(2)
+    tree.bin[:3], tree.rows[:] = [4, 2, -1], [10, 6, 4, 5, 1, 0, 0]
+    assert B._smaller_children(tree, 1).tolist() == [2]
+    assert B._smaller_children(tree, 2).tolist() == [4]
